@@ -19,8 +19,9 @@ def lower_text(column: Column | str) -> Column:
 def contains_term(text: Column, term: str | Column) -> Column:
     """True when ``text`` contains ``term`` literally (no LIKE wildcards).
 
-    NULL text never matches (the filter drops NULL); an empty term matches any
-    non-NULL text.
+    NULL text gives NULL, which a filter or ``count_if`` treats as no match,
+    and lets Catalyst infer ``IsNotNull`` and push it into the scan. An empty
+    term matches any non-NULL text.
     """
     term_col = F.lit(term) if isinstance(term, str) else term
-    return F.coalesce(text.contains(term_col), F.lit(False))
+    return text.contains(term_col)

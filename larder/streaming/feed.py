@@ -45,9 +45,12 @@ def read_feed_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = True,
 ) -> DataFrame:
-    """The landing folder as a stream of feed rows, with a fixed schema."""
+    """The landing folder (and, with ``recursive``, its subfolders) as a stream of feed rows."""
     reader = spark.readStream.schema(FEED_SCHEMA)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
