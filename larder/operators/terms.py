@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 MAX_TERMS_PER_PASS = 50_000
 
@@ -60,76 +60,114 @@ def _automaton(broadcast):
     return cached
 
 
-def _match_batches(broadcast, text_col: str, payload: Sequence[str]):
+def _match_batches(broadcasts, text_cols: Sequence[str], payload: Sequence[str]):
+    """Per batch: for each search, find its terms in its text column and count."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton, empty = _automaton(broadcast)
-        terms = broadcast.value
+        machines = [_automaton(b) for b in broadcasts]
         for batch in batches:
+            searches: list[int] = []
             term_idx: list[int] = []
             rows: list[int] = []
-            for row, text in enumerate(batch[text_col].tolist()):
-                if text is None:
-                    continue
-                found = set(empty)
-                if automaton is not None:
-                    found.update(value for _, value in automaton.iter(text))
-                term_idx.extend(found)
-                rows.extend([row] * len(found))
+            for search, (text_col, (automaton, empty)) in enumerate(zip(text_cols, machines)):
+                for row, text in enumerate(batch[text_col].tolist()):
+                    if text is None:
+                        continue
+                    found = set(empty)
+                    if automaton is not None:
+                        found.update(value for _, value in automaton.iter(text))
+                    term_idx.extend(found)
+                    rows.extend([row] * len(found))
+                    searches.extend([search] * len(found))
             if not rows:
                 continue
             matched = batch.iloc[rows][list(payload)].reset_index(drop=True)
-            matched["term"] = [terms[i] for i in term_idx]
-            counted = (
-                matched.groupby(["term", *payload], dropna=False, sort=False)
+            matched["search"] = searches
+            matched["term"] = [broadcasts[s].value[i] for s, i in zip(searches, term_idx)]
+            yield (
+                matched.groupby(["search", "term", *payload], dropna=False, sort=False)
                 .size()
                 .reset_index(name="n")
             )
-            yield counted
 
     return run
 
 
-def match_terms(
+def _term_chunks(terms: DataFrame, max_terms_per_pass: int) -> list[list[str]]:
+    """Distinct non-NULL terms in hash chunks of at most ``max_terms_per_pass``.
+
+    Chunk sizes are counted on the cluster; only bounded chunks are collected.
+    If hashing leaves a chunk too large, the number of chunks is doubled and
+    the terms are split again, so every term is kept.
+    """
+    distinct_terms = terms.select("term").filter(F.col("term").isNotNull()).distinct()
+    n_terms = distinct_terms.count()
+    if n_terms == 0:
+        return []
+    n_chunks = -(-n_terms // max_terms_per_pass)
+    while True:
+        chunked = distinct_terms.withColumn("_chunk", F.pmod(F.xxhash64("term"), F.lit(n_chunks)))
+        largest = chunked.groupBy("_chunk").count().agg(F.max("count")).first()[0]
+        if largest <= max_terms_per_pass:
+            break
+        n_chunks *= 2
+    if n_chunks == 1:
+        return [[row.term for row in distinct_terms.collect()]]
+    return [
+        [row.term for row in chunked.filter(F.col("_chunk") == c).select("term").collect()]
+        for c in range(n_chunks)
+    ]
+
+
+def match_searches(
     texts: DataFrame,
-    terms: DataFrame,
-    text_col: str,
+    searches: Sequence[tuple[str, DataFrame]],
     payload: Sequence[str] = (),
     max_terms_per_pass: int = MAX_TERMS_PER_PASS,
 ) -> DataFrame:
-    """Count, per term and payload value, the rows whose text contains the term.
+    """Run several term searches over the same rows in one pass per term chunk.
 
-    ``texts`` holds ``text_col`` and the ``payload`` columns; ``terms`` has a
-    string column ``term``. Matching is literal and case-sensitive: lower-case
-    both sides beforehand for a case-insensitive search. An empty term matches
+    ``searches`` lists ``(text column, terms)`` pairs; ``terms`` has a string
+    column ``term``. Matching is literal and case-sensitive: lower-case both
+    sides beforehand for a case-insensitive search. An empty term matches
     every non-NULL text; NULL texts and NULL terms match nothing. Returns
-    ``(term, *payload, n)`` with one row per combination that occurs.
+    ``(search, term, *payload, n)``, ``search`` being the index in
+    ``searches``, with one row per combination that occurs.
     """
     spark = texts.sparkSession
-    distinct_terms = terms.select("term").filter(F.col("term").isNotNull()).distinct()
-    n_terms = distinct_terms.count()
     payload = list(payload)
-    source = texts.select(text_col, *payload)
+    text_cols = [text_col for text_col, _ in searches]
+    source = texts.select(*dict.fromkeys(text_cols), *payload)
     schema = StructType(
-        [StructField("term", StringType(), False)]
+        [StructField("search", IntegerType(), False), StructField("term", StringType(), False)]
         + [source.schema[p] for p in payload]
         + [StructField("n", LongType(), False)]
     )
-    if n_terms == 0:
+    chunk_lists = [_term_chunks(terms, max_terms_per_pass) for _, terms in searches]
+    n_passes = max((len(c) for c in chunk_lists), default=0)
+    if n_passes == 0:
         return spark.createDataFrame([], schema)
-    n_chunks = -(-n_terms // max_terms_per_pass)
-    chunked = distinct_terms.withColumn(
-        "_chunk", F.pmod(F.xxhash64("term"), F.lit(n_chunks))
-    )
     passes = []
-    for chunk in range(n_chunks):
-        part = chunked.filter(F.col("_chunk") == chunk).select("term")
-        if n_chunks > 1 and part.count() > 2 * max_terms_per_pass:
-            raise ValueError("term chunk too large; lower max_terms_per_pass")
-        term_list = [row.term for row in part.collect()]
-        broadcast = spark.sparkContext.broadcast(term_list)
-        matched = source.mapInPandas(_match_batches(broadcast, text_col, payload), schema)
-        passes.append(matched)
+    for p in range(n_passes):
+        lists = [chunks[p] if p < len(chunks) else [] for chunks in chunk_lists]
+        broadcasts = [spark.sparkContext.broadcast(terms) for terms in lists]
+        passes.append(source.mapInPandas(_match_batches(broadcasts, text_cols, payload), schema))
     union = passes[0]
     for other in passes[1:]:
         union = union.unionByName(other)
-    return union.groupBy("term", *payload).agg(F.sum("n").alias("n"))
+    return union.groupBy("search", "term", *payload).agg(F.sum("n").alias("n"))
+
+
+def match_terms(
+    texts: DataFrame,
+    terms: DataFrame,
+    text_col: str,
+    payload: Sequence[str] = (),
+    max_terms_per_pass: int = MAX_TERMS_PER_PASS,
+) -> DataFrame:
+    """Count, per term and payload value, the rows whose ``text_col`` contains the term.
+
+    Returns ``(term, *payload, n)``; see :func:`match_searches`.
+    """
+    matched = match_searches(texts, [(text_col, terms)], payload, max_terms_per_pass)
+    return matched.drop("search")

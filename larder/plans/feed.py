@@ -38,7 +38,7 @@ def load_feed(feed: DataFrame, target: str) -> str:
     ``status=quarantined``. Returns ``target``; read the parts back with
     :func:`read_loaded` and :func:`read_quarantine`.
     """
-    parsed = parse_lines(distinct_lines(feed))
+    parsed = parse_lines(feed)
     out = parsed.select(
         "file_name",
         "line_no",
@@ -49,7 +49,7 @@ def load_feed(feed: DataFrame, target: str) -> str:
             "status"
         ),
     )
-    out.write.mode("overwrite").partitionBy("status").parquet(target)
+    distinct_lines(out).write.mode("overwrite").partitionBy("status").parquet(target)
     return target
 
 
@@ -122,9 +122,10 @@ def inferred_feed_schema(spark: SparkSession, warehouse: str) -> DataFrame:
     folder under the shared checkpoint folder and read back with Spark's own
     (distributed) schema inference. Only the schema, one row per top-level
     field, reaches the driver. ``_corrupt_record`` is added when some
-    non-blank line is malformed, as a permissive read would.
+    non-blank line is malformed, as a permissive read would. Repeated lines
+    cannot change an inferred schema, so no dedup (and no shuffle) is needed.
     """
-    lines = distinct_lines(read_feed(spark, warehouse).select(*LINE_KEY, "line"))
+    lines = read_feed(spark, warehouse).select("line")
     line = F.col("line")
     well_formed, _ = parse_object(line, RECIPE_FIELDS)
     checked = lines.filter(~blank_line(line)).select(line, well_formed.alias("ok"))

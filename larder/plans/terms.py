@@ -15,12 +15,16 @@ from larder.functions.difficulty import difficulty, rounded_mean
 from larder.functions.text import lower_text
 from larder.operators.recipes import with_duration_minutes, with_total_time
 from larder.operators.settings import settings_parameters, validate_settings
-from larder.operators.terms import match_terms
+from larder.operators.terms import match_searches, match_terms
 from larder.sources.tables import read_recipes, read_table
 
 
 def recipe_totals(recipes: DataFrame) -> DataFrame:
-    """Recipes with ``total_time`` plus raw and lower-cased ingredients."""
+    """Recipes with ``total_time`` plus raw and lower-cased ingredients.
+
+    Only the text columns a search reads are projected, so Catalyst drops
+    the other one before any text reaches Python.
+    """
     return (
         recipes.transform(with_duration_minutes)
         .transform(with_total_time)
@@ -86,13 +90,13 @@ def settings_report(recipes: DataFrame, settings: DataFrame) -> DataFrame:
         "medium",
         "hard",
     )
-    totals = recipe_totals(recipes)
-    hists = []
-    for clean, text_col in ((True, "text_lower"), (False, "text_raw")):
-        wanted = params.filter(F.col("clean") == clean).select(F.col("pattern").alias("term"))
-        hist = match_terms(totals, wanted, text_col, ["total_time"])
-        hists.append(hist.withColumn("clean", F.lit(clean)))
-    hist = hists[0].unionByName(hists[1]).withColumnRenamed("term", "pattern")
+    searches = [
+        (text_col, params.filter(F.col("clean") == clean).select(F.col("pattern").alias("term")))
+        for clean, text_col in ((True, "text_lower"), (False, "text_raw"))
+    ]
+    hist = match_searches(recipe_totals(recipes), searches, ["total_time"]).select(
+        (F.col("search") == 0).alias("clean"), F.col("term").alias("pattern"), "total_time", "n"
+    )
     joined = params.join(hist, ["clean", "pattern"]).withColumn(
         "difficulty", difficulty(F.col("total_time"), F.col("easy"), F.col("medium"), F.col("hard"))
     )

@@ -1,10 +1,13 @@
 """The raw JSON Lines feed: one row per landed line.
 
 A line is identified by ``(file_name, line_no)``; a file delivered twice
-stores exact copies of its rows, so every line is counted once by keeping
-one row per key. The dedup is a hash aggregate on both keys: a hot file still
-spreads over many tasks because its line numbers differ, and partial
-aggregation removes local copies before the shuffle.
+stores exact copies of its rows. Because copies are identical, every per-line
+step (parsing, filtering, projecting) gives identical results for them, so
+the jobs here parse and narrow each line first and only then keep one row
+per key. The dedup shuffle then carries parsed fields or a few flags instead
+of the raw line text, and a hot file still spreads over many tasks because
+its line numbers differ; partial aggregation removes local copies before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -28,31 +31,33 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Adds ``malformed`` (not exactly one JSON object) and the nine string
     fields, which are all NULL for a malformed line. Blank lines are dropped.
-    Other columns of ``lines`` pass through.
+    Other columns of ``lines`` pass through. No dedup: see :func:`json_scan`.
     """
     line = F.col(line_col)
     well_formed, record = parse_object(line, RECIPE_FIELDS)
     parsed = lines.filter(~blank_line(line)).withColumn("_record", record)
     return parsed.select(
-        *[c for c in lines.columns],
+        *lines.columns,
         F.col("_record").isNull().alias("malformed"),
         *[F.col("_record")[name].alias(name) for name in RECIPE_FIELDS],
     )
 
 
 def json_scan(feed: DataFrame) -> DataFrame:
-    """Recipe rows parsed from the feed with the fixed nine-field schema."""
-    parsed = parse_lines(distinct_lines(feed))
-    return parsed.select("file_name", "line_no", "malformed", *RECIPE_FIELDS)
+    """Recipe rows parsed from the feed with the fixed nine-field schema, one per line."""
+    parsed = parse_lines(feed.select(*LINE_KEY, "line"))
+    return distinct_lines(parsed.select(*LINE_KEY, "malformed", *RECIPE_FIELDS))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
-    """Lines that are not blank and not one JSON object, as stored."""
-    lines = distinct_lines(feed)
-    well_formed, _ = parse_object(F.col("line"), RECIPE_FIELDS)
-    return lines.filter(~blank_line(F.col("line")) & ~well_formed).select(
-        "file_name", "line_no", "arrived_at", "line"
-    )
+    """Lines that are not blank and not one JSON object, as stored, one per key.
+
+    Malformed lines are picked out before the dedup, so only they are shuffled.
+    """
+    line = F.col("line")
+    well_formed, _ = parse_object(line, RECIPE_FIELDS)
+    bad = feed.filter(~blank_line(line) & ~well_formed)
+    return distinct_lines(bad.select(*LINE_KEY, "arrived_at", "line"))
 
 
 def well_formed_recipes(feed: DataFrame) -> DataFrame:

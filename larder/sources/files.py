@@ -45,13 +45,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_lines_by_file(lines: DataFrame, path: str) -> None:
-    """Write (file_name, line_no, line) rows as one text file per file_name.
+    """Write (file_name, line_no, line) rows as JSON Lines text, one folder per file_name.
 
-    Lines of a file go to one task, in line_no order, under
-    ``file_name=<escaped name>/``. Used to land a feed as JSON Lines files.
+    Lines land under ``file_name=<escaped name>/`` in line_no order. Range
+    partitioning on (file_name, line_no) keeps each file's lines in order
+    while splitting a very large file into several consecutive part files,
+    so no single task has to write a whole hot file.
     """
     (
-        lines.repartition("file_name")
+        lines.repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", F.col("line"))
         .write.mode("overwrite")

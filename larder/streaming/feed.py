@@ -61,30 +61,41 @@ def read_feed_stream(
 def report_state(
     feed: DataFrame, term: str = DEFAULT_TERM, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Running exact sum and count of total minutes per difficulty."""
-    recipes = parse_lines(feed.dropDuplicates(list(LINE_KEY)))
+    """Running exact sum and count of total minutes per difficulty.
+
+    Lines are parsed, matched and reduced to ``(key, difficulty, total)``
+    before the dedup, so the seen-keys state holds only matching lines and
+    the shuffle carries no text.
+    """
+    recipes = parse_lines(feed)
     matched = recipes.filter(contains_term(lower_text("ingredients"), lower_text(F.lit(term))))
     return (
         classify(matched, thresholds)
+        .select(*LINE_KEY, "difficulty", "total_time")
+        .dropDuplicates(list(LINE_KEY))
         .groupBy("difficulty")
         .agg(exact_sum(F.col("total_time")).alias("sum_total"), F.count("total_time").alias("n_total"))
     )
 
 
 def quality_state(feed: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
-    """Running line, blank, malformed and matching counts per UTC arrival day."""
-    lines = feed.dropDuplicates(list(LINE_KEY))
+    """Running line, blank, malformed and matching counts per UTC arrival day.
+
+    Each line is reduced to its key, day and three flags before the dedup.
+    """
     line = F.col("line")
     well_formed, record = parse_object(line, RECIPE_FIELDS)
     blank = blank_line(line)
     matches = contains_term(lower_text(record["ingredients"]), lower_text(F.lit(term)))
     return (
-        lines.select(
+        feed.select(
+            *LINE_KEY,
             F.to_date("arrived_at").alias("arrival_date"),
             blank.alias("blank"),
             (~blank & ~well_formed).alias("malformed"),
             (~blank & well_formed & matches).alias("beef"),
         )
+        .dropDuplicates(list(LINE_KEY))
         .groupBy("arrival_date")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
