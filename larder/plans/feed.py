@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from larder.functions.dates import utc_date
 from larder.functions.json_lines import blank_line, parse_object
 from larder.sources.feed import LINE_KEY, distinct_lines, json_scan, parse_lines
 from larder.sources.tables import RECIPE_FIELDS, read_feed
@@ -103,7 +104,7 @@ def late_files(spark: SparkSession, warehouse: str) -> DataFrame:
         F.try_to_date(F.split("file_name", "/").getItem(1), "yyyy-MM-dd").alias(
             "path_date"
         ),
-        F.to_date(F.col("arrived_at")).alias("arrival_date"),
+        utc_date("arrived_at").alias("arrival_date"),
         "n_lines",
     )
     return dated.filter(F.col("arrival_date") > F.col("path_date")).select(
@@ -140,3 +141,33 @@ def inferred_feed_schema(spark: SparkSession, warehouse: str) -> DataFrame:
         F.lit("_corrupt_record").alias("field"), F.lit("string").alias("type")
     )
     return result.filter(F.col("field") != "_corrupt_record").unionByName(corrupt)
+
+
+# Reference SQL (DuckDB), tables as views under their names.
+
+REPEATED_DELIVERIES_SQL = """
+WITH per_line AS (
+  SELECT file_name, line_no, count(*) AS n FROM recipe_lines GROUP BY file_name, line_no
+)
+SELECT file_name, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_lines,
+       count(*) FILTER (WHERE n > 1) AS n_repeated
+FROM per_line
+GROUP BY file_name
+HAVING count(*) FILTER (WHERE n > 1) > 0
+"""
+
+LATE_FILES_SQL = """
+WITH files AS (
+  SELECT file_name, min(arrived_at) AS arrived_at, count(DISTINCT line_no) AS n_lines
+  FROM recipe_lines GROUP BY file_name
+), dated AS (
+  SELECT file_name,
+         CAST(try_strptime(split_part(file_name, '/', 2), '%Y-%m-%d') AS DATE) AS path_date,
+         CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_date,
+         n_lines
+  FROM files
+)
+SELECT file_name, path_date, arrival_date,
+       CAST(date_diff('day', path_date, arrival_date) AS INTEGER) AS days_late, n_lines
+FROM dated WHERE arrival_date > path_date
+"""

@@ -28,7 +28,7 @@ from larder.functions.text import contains_term, lower_text
 from larder.operators.aggregates import difficulty_report
 from larder.operators.recipes import classify, normalize_ingredients
 from larder.sources.files import read_csv_text, read_csv_typed, read_json_lines, write_csv
-from larder.plans.reports import beef_recipes_classified
+from larder.plans.reports import DIFFICULTY_REPORT_SQL, beef_recipes_classified
 from larder.sources.workspace import run_dir
 
 REPORT_COLUMNS = ("difficulty", "avg_total_cooking_time")
@@ -78,3 +78,10 @@ def beef_report_csv(spark: SparkSession, warehouse: str) -> DataFrame:
     target = run_dir(spark, "report-csv")
     write_csv(report, target, single_file=True)
     return read_csv_text(spark, target, REPORT_COLUMNS)
+
+
+# Reference SQL (DuckDB): the report's data lines as the CSV holds them.
+REPORT_CSV_TEXT_SQL = f"""
+SELECT difficulty, CAST(avg_total_cooking_time AS VARCHAR) AS avg_total_cooking_time
+FROM ({DIFFICULTY_REPORT_SQL}) r
+"""

@@ -107,9 +107,35 @@ def duration_failures(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). DuckDB's lower() maps case one code point at a time,
-# which differs from full mapping only for İ and a word-final Σ; neither can
-# create or remove the text 'beef', so the match below agrees.
+# Reference SQL (DuckDB), tables as views under their names.
+#
+# DuckDB's lower() maps one code point at a time. Full (ICU root) mapping
+# differs in two places: İ becomes i + U+0307, and a capital sigma that ends a
+# word becomes final sigma. full_lower_sql adds both: the sigma rule is
+# Unicode's Final_Sigma condition (a cased letter before, no cased letter
+# after, skipping case-ignorable characters). Neither difference can create or
+# remove the text 'beef', so plain lower() suffices for the beef match.
+
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+_CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:\x{B7}\x{2019}"
+
+
+def full_lower_sql(arg: str) -> str:
+    final_sigma = (
+        f"([{_CASED}][{_CASE_IGNORABLE}]*)σ"
+        f"([{_CASE_IGNORABLE}]*(?:[^{_CASED}{_CASE_IGNORABLE}]|$))"
+    )
+    return (
+        f"regexp_replace(lower(replace({arg}, 'İ', 'i' || chr(775))), "
+        f"'{final_sigma}', '\\1ς\\2', 'g')"
+    )
+
+
+# Exact mean of total_time rounded half up to 2 places, as an aggregate.
+ROUNDED_MEAN_SQL = """CASE WHEN count(total_time) > 0 THEN
+  CAST(CAST((200 * sum(CAST(total_time AS HUGEINT)) + count(total_time))
+            // (2 * count(total_time)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
+END"""
 
 
 def _minutes_sql(arg: str) -> str:
@@ -155,11 +181,7 @@ SELECT * FROM ({CLASSIFIED_RECIPES_SQL}) c WHERE contains(lower(ingredients), 'b
 """
 
 DIFFICULTY_REPORT_SQL = f"""
-SELECT difficulty,
-       CASE WHEN count(total_time) > 0 THEN
-         CAST(CAST((200 * sum(CAST(total_time AS HUGEINT)) + count(total_time))
-                   // (2 * count(total_time)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
-       END AS avg_total_cooking_time
+SELECT difficulty, {ROUNDED_MEAN_SQL} AS avg_total_cooking_time
 FROM ({BEEF_CLASSIFIED_SQL}) b
 GROUP BY difficulty
 """
@@ -229,3 +251,16 @@ FROM texts
 WHERE duration_text IS NOT NULL AND minutes IS NULL
 GROUP BY duration_text
 """
+
+_RECIPE_COLUMNS = (
+    "recipe_id, name, {ingredients} AS ingredients, url, image, cookTime, recipeYield, "
+    "datePublished, prepTime, description"
+)
+
+NORMALIZED_RECIPES_SQL = f"""
+SELECT {_RECIPE_COLUMNS.format(ingredients=full_lower_sql('ingredients'))} FROM recipes
+"""
+
+BEEF_RECIPES_SQL = f"""
+SELECT * FROM ({NORMALIZED_RECIPES_SQL}) n WHERE contains(ingredients, 'beef')
+"""

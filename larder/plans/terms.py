@@ -16,6 +16,7 @@ from larder.functions.text import lower_text
 from larder.operators.recipes import with_duration_minutes, with_total_time
 from larder.operators.settings import settings_parameters, validate_settings
 from larder.operators.terms import match_searches, match_terms
+from larder.plans.reports import CLASSIFIED_RECIPES_SQL, ROUNDED_MEAN_SQL, full_lower_sql
 from larder.sources.tables import read_recipes, read_table
 
 
@@ -119,3 +120,28 @@ def settings_validation(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def report_per_settings(spark: SparkSession, warehouse: str) -> DataFrame:
     return settings_report(read_recipes(spark, warehouse), read_table(spark, warehouse, "job_settings"))
+
+
+# Reference SQL (DuckDB), tables as views under their names.
+
+TERM_COUNTS_SQL = f"""
+WITH r AS (SELECT {full_lower_sql('ingredients')} AS text FROM recipes),
+t AS (SELECT term_id, term, {full_lower_sql('term')} AS pattern FROM search_terms)
+SELECT t.term_id, t.term, count(r.text) AS n_recipes
+FROM t LEFT JOIN r ON t.pattern IS NOT NULL AND contains(r.text, t.pattern)
+GROUP BY t.term_id, t.term
+"""
+
+TERM_REPORT_SQL = f"""
+WITH r AS (
+  SELECT {full_lower_sql('ingredients')} AS text, total_time, difficulty
+  FROM ({CLASSIFIED_RECIPES_SQL}) c
+),
+t AS (
+  SELECT term_id, term, {full_lower_sql('term')} AS pattern
+  FROM search_terms WHERE term IS NOT NULL
+)
+SELECT t.term_id, t.term, r.difficulty, {ROUNDED_MEAN_SQL} AS avg_total_cooking_time
+FROM t JOIN r ON contains(r.text, t.pattern)
+GROUP BY t.term_id, t.term, r.difficulty
+"""

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.difficulty import DEFAULT_THRESHOLDS, Thresholds, exact_sum, rounded_mean
+from larder.functions.dates import utc_date
 from larder.functions.json_lines import blank_line, parse_object
 from larder.functions.text import contains_term, lower_text
 from larder.operators.recipes import DEFAULT_TERM, classify
@@ -90,7 +91,7 @@ def quality_state(feed: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
     return (
         feed.select(
             *LINE_KEY,
-            F.to_date("arrived_at").alias("arrival_date"),
+            utc_date("arrived_at").alias("arrival_date"),
             blank.alias("blank"),
             (~blank & ~well_formed).alias("malformed"),
             (~blank & well_formed & matches).alias("beef"),

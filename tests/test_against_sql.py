@@ -6,7 +6,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from larder.plans import reports
+from larder.plans import feed, job, reports, terms
 
 SF = "sf0.01"
 
@@ -22,6 +22,13 @@ CASES = [
     (reports.recipe_minutes_sql, reports.RECIPE_MINUTES_SQL_FUNCTION_SQL),
     (reports.duration_quality, reports.DURATION_QUALITY_SQL),
     (reports.duration_failures, reports.DURATION_FAILURES_SQL),
+    (reports.recipes_lower_cased, reports.NORMALIZED_RECIPES_SQL),
+    (reports.beef_recipes, reports.BEEF_RECIPES_SQL),
+    (feed.repeated_deliveries, feed.REPEATED_DELIVERIES_SQL),
+    (feed.late_files, feed.LATE_FILES_SQL),
+    (job.beef_report_csv, job.REPORT_CSV_TEXT_SQL),
+    (terms.ingredient_term_counts, terms.TERM_COUNTS_SQL),
+    (terms.ingredient_term_report, terms.TERM_REPORT_SQL),
 ]
 
 
