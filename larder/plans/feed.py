@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from larder.functions.dates import utc_date
+from larder.functions.difficulty import exact_sum, rounded_mean
 from larder.functions.json_lines import blank_line, parse_object
-from larder.sources.feed import LINE_KEY, distinct_lines, json_scan, parse_lines
+from larder.functions.text import contains_term, lower_text
+from larder.operators.recipes import classify
+from larder.sources.feed import LINE_KEY, distinct_copies, distinct_lines, json_scan, parse_lines
 from larder.sources.tables import RECIPE_FIELDS, read_feed
 from larder.sources.workspace import run_dir
 
@@ -50,7 +53,7 @@ def load_feed(feed: DataFrame, target: str) -> str:
             "status"
         ),
     )
-    distinct_lines(out).write.mode("overwrite").partitionBy("status").parquet(target)
+    distinct_copies(out).write.mode("overwrite").partitionBy("status").parquet(target)
     return target
 
 
@@ -143,6 +146,58 @@ def inferred_feed_schema(spark: SparkSession, warehouse: str) -> DataFrame:
     return result.filter(F.col("field") != "_corrupt_record").unionByName(corrupt)
 
 
+def feed_load_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per landed file: distinct lines, and how many were blank, malformed or loaded.
+
+    Each line is reduced to its key and fixed-width flags before the dedup,
+    so the shuffle carries no text and the dedup is a hash aggregate; the
+    per-file totals are then combined per task before a second, small shuffle.
+    """
+    feed = read_feed(spark, warehouse)
+    line = F.col("line")
+    well_formed, _ = parse_object(line, RECIPE_FIELDS)
+    blank = blank_line(line)
+    flags = distinct_lines(
+        feed.select(
+            *LINE_KEY,
+            "arrived_at",
+            blank.alias("blank"),
+            (~blank & ~well_formed).alias("malformed"),
+        )
+    )
+    return flags.groupBy("file_name").agg(
+        utc_date(F.min("arrived_at")).alias("arrival_date"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if("blank").alias("n_blank"),
+        F.count_if("malformed").alias("n_malformed"),
+        F.count_if(~F.col("blank") & ~F.col("malformed")).alias("n_loaded"),
+    )
+
+
+def beef_report_by_arrival_day(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The beef difficulty report per UTC arrival day of the feed, with group sizes.
+
+    Lines are parsed, matched and reduced to (key, day, level, total) before
+    the dedup; the report is then one aggregate per day and level.
+    """
+    recipes = parse_lines(read_feed(spark, warehouse))
+    matched = recipes.filter(contains_term(lower_text("ingredients"), lower_text(F.lit("beef"))))
+    narrow = classify(matched).select(
+        *LINE_KEY, utc_date("arrived_at").alias("arrival_date"), "difficulty", "total_time"
+    )
+    totals = distinct_copies(narrow).groupBy("arrival_date", "difficulty").agg(
+        F.count(F.lit(1)).alias("n_recipes"),
+        exact_sum(F.col("total_time")).alias("sum_total"),
+        F.count("total_time").alias("n_total"),
+    )
+    return totals.select(
+        "arrival_date",
+        "difficulty",
+        "n_recipes",
+        rounded_mean(F.col("sum_total"), F.col("n_total")).alias("avg_total_cooking_time"),
+    )
+
+
 # Reference SQL (DuckDB), tables as views under their names.
 
 REPEATED_DELIVERIES_SQL = """

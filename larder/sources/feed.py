@@ -22,10 +22,23 @@ LINE_KEY = ("file_name", "line_no")
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no)."""
+    """One row per (file_name, line_no), for rows whose other columns are fixed-width."""
     return feed.dropDuplicates(list(LINE_KEY))
 
 
+def distinct_copies(rows: DataFrame) -> DataFrame:
+    """One row per (file_name, line_no) when rows of a key are exact copies.
+
+    Copies of a line, and anything computed from a line alone, are equal in
+    every column, so a whole-row ``distinct`` keeps exactly one per key. It
+    plans as a hash aggregate; ``dropDuplicates`` on the key would need
+    ``first()`` over text columns and fall back to a sort-based aggregate.
+    Repartitioning on the key first makes the one shuffle hash only the key
+    (that partitioning already satisfies the aggregate), not the long text.
+    """
+    return rows.repartition(*LINE_KEY).distinct()
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse non-blank lines into the nine recipe fields.
 
@@ -46,7 +59,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def json_scan(feed: DataFrame) -> DataFrame:
     """Recipe rows parsed from the feed with the fixed nine-field schema, one per line."""
     parsed = parse_lines(feed.select(*LINE_KEY, "line"))
-    return distinct_lines(parsed.select(*LINE_KEY, "malformed", *RECIPE_FIELDS))
+    return distinct_copies(parsed.select(*LINE_KEY, "malformed", *RECIPE_FIELDS))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
@@ -57,7 +70,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
     line = F.col("line")
     well_formed, _ = parse_object(line, RECIPE_FIELDS)
     bad = feed.filter(~blank_line(line) & ~well_formed)
-    return distinct_lines(bad.select(*LINE_KEY, "arrived_at", "line"))
+    return distinct_copies(bad.select(*LINE_KEY, "arrived_at", "line"))
 
 
 def well_formed_recipes(feed: DataFrame) -> DataFrame:

@@ -203,3 +203,35 @@ def test_schema_inference(spark, warehouse, lines):
         elif seen == {"list"}:
             assert got[key].startswith("array<"), key
     assert set(got) - {"_corrupt_record"} == set(kinds)
+
+
+def test_feed_load_summary(spark, warehouse, lines):
+    expected = collections.defaultdict(lambda: [None, 0, 0, 0, 0])
+    for fn, _, line, day, _ in lines:
+        blank, bad, _ = parse(line)
+        row = expected[fn]
+        row[0] = day if row[0] is None else min(row[0], day)
+        row[1] += 1
+        row[2] += blank
+        row[3] += bad
+        row[4] += not blank and not bad
+    got = {r.file_name: list(r)[1:] for r in feed.feed_load_summary(spark, warehouse).collect()}
+    assert got == dict(expected)
+
+
+def test_report_by_arrival_day(spark, warehouse, lines):
+    pairs, sizes = [], collections.Counter()
+    for _, _, line, day, _ in lines:
+        _, _, fields = parse(line)
+        if not fields or fields[1] is None or "beef" not in lower(fields[1]):
+            continue
+        cook, prep = minutes(fields[4]), minutes(fields[7])
+        total = None if cook is None or prep is None or cook + prep > INT_MAX else cook + prep
+        pairs.append(((day, level(total)), total))
+        sizes[(day, level(total))] += 1
+    means = rounded(pairs)
+    got = {
+        (r.arrival_date, r.difficulty): (r.n_recipes, r.avg_total_cooking_time)
+        for r in feed.beef_report_by_arrival_day(spark, warehouse).collect()
+    }
+    assert got == {k: (sizes[k], means[k]) for k in means}
