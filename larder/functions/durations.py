@@ -5,17 +5,24 @@ A duration is valid only in the form ``PT`` or ``CT``, then ``<h>H``,
 nothing else. Matching is case-sensitive. The value is ``60 * h + m``; text
 that is invalid, NULL or worth more than 2147483647 minutes gives NULL.
 
-The conversion is written once as SQL text so that the DataFrame API and the
-SQL function ``tominutes`` share one definition. Both compile to native
-``regexp_extract``/``try_*`` expressions inside whole-stage code generation;
-no Python runs per row.
+The arithmetic from the two captured digit groups to minutes is written once
+as SQL text, shared by the DataFrame path and the SQL function ``tominutes``.
+Both compile to native ``regexp_extract``/``try_*`` expressions inside
+whole-stage code generation; no Python runs per row.
+
+For bulk use, :func:`with_minutes` first projects the two captured groups as
+columns and only then does the arithmetic. Catalyst keeps that projection
+(it will not copy a non-trivial expression into several places), so the
+regular expression runs twice per value instead of once per reference; on
+millions of rows that is about twice as fast as the single nested expression
+of :func:`duration_minutes`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Group 1 holds the hours digits, group 2 the minutes digits. The lookahead
@@ -28,10 +35,12 @@ _PART = "regexp_extract({arg}, r'" + DURATION_PATTERN + "', {group})"
 _NUMBER = "CASE WHEN {part} = '' THEN 0 ELSE try_cast({part} AS BIGINT) END"
 
 
-def duration_minutes_sql(arg: str) -> str:
-    """SQL expression converting the string expression ``arg`` to minutes (INT)."""
-    hours = _PART.format(arg=arg, group=1)
-    minutes = _PART.format(arg=arg, group=2)
+def minutes_from_parts_sql(hours: str, minutes: str) -> str:
+    """SQL expression: minutes from the captured hour and minute digit texts.
+
+    Both empty means the text did not match (NULL); an empty part counts as
+    0; digits past BIGINT or a value past INT give NULL.
+    """
     value = (
         f"try_add(try_multiply({_NUMBER.format(part=hours)}, 60), "
         f"{_NUMBER.format(part=minutes)})"
@@ -42,15 +51,41 @@ def duration_minutes_sql(arg: str) -> str:
     )
 
 
+def duration_minutes_sql(arg: str) -> str:
+    """SQL expression converting the string expression ``arg`` to minutes (INT)."""
+    return minutes_from_parts_sql(_PART.format(arg=arg, group=1), _PART.format(arg=arg, group=2))
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def duration_minutes(column: str) -> Column:
-    """Minutes for the duration text held in column ``column`` (nullable INT)."""
+    """Minutes for the duration text held in column ``column`` (nullable INT).
+
+    One self-contained expression; prefer :func:`with_minutes` over many rows.
+    """
     return F.expr(duration_minutes_sql(_quote(column)))
 
 
+def with_minutes(df: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Add one minutes column per ``{output column: duration text column}``.
+
+    The captured digit groups are projected first, under temporary names,
+    and dropped again once the minutes are computed.
+    """
+    parts = {}
+    for out, source in targets.items():
+        for group, suffix in ((1, "h"), (2, "m")):
+            parts[f"__{out}_{suffix}"] = F.regexp_extract(F.col(source), DURATION_PATTERN, group)
+    staged = df.withColumns(parts)
+    minutes = {
+        out: F.expr(minutes_from_parts_sql(_quote(f"__{out}_h"), _quote(f"__{out}_m")))
+        for out in targets
+    }
+    return staged.withColumns(minutes).drop(*parts)
+
+
 # Functions that register_functions can add to a session's SQL catalog.
 AVAILABLE_FUNCTIONS = ("tominutes",)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.difficulty import exact_sum, rounded_mean
-from larder.functions.durations import duration_minutes
+from larder.functions.durations import with_minutes
 
 # Relative accuracy of the approximate aggregates: percentile_approx keeps
 # rank error below 1/QUANTILE_ACCURACY of the group; HLL++ relative standard
@@ -93,9 +93,10 @@ def duration_quality_summary(recipes: DataFrame) -> DataFrame:
     of that single aggregate row, so there is no second pass.
     """
     counts = []
+    recipes = with_minutes(recipes, {f"_{name}_minutes": name for name in DURATION_COLUMNS})
     for name in DURATION_COLUMNS:
         text = F.col(name)
-        minutes = duration_minutes(name)
+        minutes = F.col(f"_{name}_minutes")
         counts += [
             F.count_if(text.isNull()).alias(f"{name}_null"),
             F.count_if(text.isNotNull() & minutes.isNull()).alias(f"{name}_invalid"),
@@ -121,8 +122,8 @@ def duration_parse_failures(recipes: DataFrame) -> DataFrame:
     pairs = recipes.select(
         F.expr("stack(2, 'cook', cookTime, 'prep', prepTime) AS (role, duration_text)")
     )
-    invalid = pairs.filter(
-        F.col("duration_text").isNotNull() & duration_minutes("duration_text").isNull()
+    invalid = with_minutes(pairs, {"_minutes": "duration_text"}).filter(
+        F.col("duration_text").isNotNull() & F.col("_minutes").isNull()
     )
     return invalid.groupBy("duration_text").agg(
         F.count_if(F.col("role") == "cook").alias("n_cook"),

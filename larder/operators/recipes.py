@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.difficulty import DEFAULT_THRESHOLDS, Thresholds, difficulty_for
-from larder.functions.durations import duration_minutes
+from larder.functions.durations import with_minutes
 from larder.functions.text import contains_term, lower_text
 
 DEFAULT_TERM = "beef"
@@ -43,9 +43,7 @@ def with_duration_minutes(
     df: DataFrame, cook: str = "cookTime", prep: str = "prepTime"
 ) -> DataFrame:
     """Add ``cookTime_in_Min`` and ``prepTime_in_Min`` (nullable INT)."""
-    return df.withColumns(
-        {f"{cook}_in_Min": duration_minutes(cook), f"{prep}_in_Min": duration_minutes(prep)}
-    )
+    return with_minutes(df, {f"{cook}_in_Min": cook, f"{prep}_in_Min": prep})
 
 
 def with_total_time(df: DataFrame) -> DataFrame:

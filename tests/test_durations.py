@@ -106,3 +106,12 @@ def test_formatted_hours_and_minutes(spark, prefix, hours, minutes):
 @given(st.text(max_size=30))
 def test_arbitrary_text_never_fails(spark, text):
     spark.createDataFrame([(text,)], "t string").select(duration_minutes("t")).collect()
+
+
+def test_staged_columns_agree_with_expression(spark):
+    from larder.functions.durations import with_minutes
+
+    df = spark.createDataFrame([(c[0],) for c in CASES], "text string")
+    got = with_minutes(df, {"staged": "text"}).withColumn("single", duration_minutes("text"))
+    assert got.columns == ["text", "staged", "single"]
+    assert got.filter(~F.col("staged").eqNullSafe(F.col("single"))).count() == 0
