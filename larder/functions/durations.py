@@ -13,7 +13,7 @@ whole-stage code generation; no Python runs per row.
 For bulk use, :func:`with_minutes` first projects the two captured groups as
 columns and only then does the arithmetic. Catalyst keeps that projection
 (it will not copy a non-trivial expression into several places), so the
-regular expression runs twice per value instead of once per reference; on
+regular expression runs twice per value instead of once per use; on
 millions of rows that is about twice as fast as the single nested expression
 of :func:`duration_minutes`.
 """

@@ -96,23 +96,23 @@ def _match_batches(broadcasts, text_cols: Sequence[str], payload: Sequence[str])
 def _term_chunks(terms: DataFrame, max_terms_per_pass: int) -> list[list[str]]:
     """Distinct non-NULL terms in hash chunks of at most ``max_terms_per_pass``.
 
-    Chunk sizes are counted on the cluster; only bounded chunks are collected.
-    If hashing leaves a chunk too large, the number of chunks is doubled and
-    the terms are split again, so every term is kept.
+    The common case is one job: at most ``max_terms_per_pass + 1`` terms are
+    collected, and if that many exist the list is split instead. Chunk sizes
+    are then counted on the cluster and only bounded chunks are collected; if
+    hashing leaves a chunk too large, the number of chunks is doubled and the
+    terms are split again, so every term is kept.
     """
     distinct_terms = terms.select("term").filter(F.col("term").isNotNull()).distinct()
-    n_terms = distinct_terms.count()
-    if n_terms == 0:
-        return []
-    n_chunks = -(-n_terms // max_terms_per_pass)
+    head = [row.term for row in distinct_terms.limit(max_terms_per_pass + 1).collect()]
+    if len(head) <= max_terms_per_pass:
+        return [head] if head else []
+    n_chunks = -(-distinct_terms.count() // max_terms_per_pass)
     while True:
         chunked = distinct_terms.withColumn("_chunk", F.pmod(F.xxhash64("term"), F.lit(n_chunks)))
         largest = chunked.groupBy("_chunk").count().agg(F.max("count")).first()[0]
         if largest <= max_terms_per_pass:
             break
         n_chunks *= 2
-    if n_chunks == 1:
-        return [[row.term for row in distinct_terms.collect()]]
     return [
         [row.term for row in chunked.filter(F.col("_chunk") == c).select("term").collect()]
         for c in range(n_chunks)

@@ -119,24 +119,25 @@ def late_files(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
-def inferred_feed_schema(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Fields and types that a schema-less JSON read infers from the feed.
-
-    The distinct well-formed lines are written as JSON Lines text to a fresh
-    folder under the shared checkpoint folder and read back with Spark's own
-    (distributed) schema inference. Only the schema, one row per top-level
-    field, reaches the driver. ``_corrupt_record`` is added when some
-    non-blank line is malformed, as a permissive read would. Repeated lines
-    cannot change an inferred schema, so no dedup (and no shuffle) is needed.
+def infer_schema(lines: DataFrame, target: str) -> DataFrame:
+    """Fields and types that a schema-less JSON read infers from the lines.
+
+    The well-formed lines of ``lines`` (column ``line``) are written as JSON
+    Lines text to ``target`` and read back with Spark's own (distributed)
+    schema inference. Only the schema, one row per top-level field, reaches
+    the driver. ``_corrupt_record`` is added when some non-blank line is
+    malformed, as a permissive read would. Repeated lines cannot change an
+    inferred schema, so no dedup (and no shuffle) is needed.
     """
-    lines = read_feed(spark, warehouse).select("line")
+    spark = lines.sparkSession
     line = F.col("line")
     well_formed, _ = parse_object(line, RECIPE_FIELDS)
     checked = lines.filter(~blank_line(line)).select(line, well_formed.alias("ok"))
-    target = run_dir(spark, "feed-schema")
     checked.filter("ok").select("line").write.option("lineSep", "\n").option(
         "compression", "gzip"
     ).text(target)
+    # With no well-formed line the folder holds only empty files and the
+    # inferred schema has no fields.
     inferred = spark.read.option("lineSep", "\n").json(target).schema
     fields = [(f.name, f.dataType.simpleString()) for f in inferred.fields]
     result = spark.createDataFrame(fields, "field string, type string")
@@ -146,6 +147,11 @@ def inferred_feed_schema(spark: SparkSession, warehouse: str) -> DataFrame:
     return result.filter(F.col("field") != "_corrupt_record").unionByName(corrupt)
 
 
+def inferred_feed_schema(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Schema inferred from the stored feed's well-formed lines; see :func:`infer_schema`."""
+    return infer_schema(read_feed(spark, warehouse).select("line"), run_dir(spark, "feed-schema"))
+
+
 def feed_load_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per landed file: distinct lines, and how many were blank, malformed or loaded.
 
@@ -198,7 +204,7 @@ def beef_report_by_arrival_day(spark: SparkSession, warehouse: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB), tables as views under their names.
+# The same results stated in SQL (DuckDB dialect), tables as views under their names.
 
 REPEATED_DELIVERIES_SQL = """
 WITH per_line AS (

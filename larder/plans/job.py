@@ -80,7 +80,7 @@ def beef_report_csv(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_csv_text(spark, target, REPORT_COLUMNS)
 
 
-# Reference SQL (DuckDB): the report's data lines as the CSV holds them.
+# The report's data lines as the CSV holds them, stated in SQL (DuckDB dialect).
 REPORT_CSV_TEXT_SQL = f"""
 SELECT difficulty, CAST(avg_total_cooking_time AS VARCHAR) AS avg_total_cooking_time
 FROM ({DIFFICULTY_REPORT_SQL}) r

@@ -107,7 +107,7 @@ def duration_failures(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), tables as views under their names.
+# The same results stated in SQL (DuckDB dialect), tables as views under their names.
 #
 # DuckDB's lower() maps one code point at a time. Full (ICU root) mapping
 # differs in two places: İ becomes i + U+0307, and a capital sigma that ends a

@@ -122,7 +122,7 @@ def report_per_settings(spark: SparkSession, warehouse: str) -> DataFrame:
     return settings_report(read_recipes(spark, warehouse), read_table(spark, warehouse, "job_settings"))
 
 
-# Reference SQL (DuckDB), tables as views under their names.
+# The same results stated in SQL (DuckDB dialect), tables as views under their names.
 
 TERM_COUNTS_SQL = f"""
 WITH r AS (SELECT {full_lower_sql('ingredients')} AS text FROM recipes),

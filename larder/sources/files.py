@@ -17,9 +17,15 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     No schema is inferred. Files are read as text split on line feeds (a
     CR before the line feed is JSON white space), so every line is checked
     by the strict object parser: blank lines give no row, a line that is not
-    exactly one JSON object gives a row with all nine fields NULL.
+    exactly one JSON object gives a row with all nine fields NULL. Files in
+    subfolders are read too, whatever the folder names look like.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(path)
+        .withColumnRenamed("value", "line")
+    )
     return parse_lines(lines).select(*RECIPE_FIELDS)
 
 

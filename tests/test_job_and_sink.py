@@ -56,8 +56,8 @@ def test_csv_sink_overwrites_and_writes_header(spark, scratch):
 
 def test_job_end_to_end(spark, scratch):
     src = os.path.join(scratch, "in")
-    write_lines(src, "a.jsonl", RECIPES[:4])
-    write_lines(src, "b.jsonl", RECIPES[4:])
+    write_lines(os.path.join(src, "2026-01-01"), "a.jsonl", RECIPES[:4])
+    write_lines(os.path.join(src, "2026-01-02", "late"), "b.jsonl", RECIPES[4:])
     out = os.path.join(scratch, "out")
     run_job(spark, settings(src, out))
     got = {r.difficulty: r.avg_total_cooking_time for r in read_report(spark, out).collect()}

@@ -100,3 +100,37 @@ def test_split_with_nothing_malformed(spark, scratch):
 def test_wrappers_accept_valid_objects(spark, line):
     feed = spark.createDataFrame(feed_rows([(line, False)]), FEED_SCHEMA)
     assert json_scan(feed).first().malformed is False
+
+
+def test_schema_inference_rules(spark, scratch):
+    from larder.plans.feed import infer_schema
+
+    lines = [
+        '{"a": 1, "b": 1.5, "c": {"z": 1, "y": [1, "x"]}, "d": null, "e": [], "f": true, "g": "s"}',
+        '{"a": 2, "b": 2, "c": {"z": "q"}, "d": null, "e": [{"q": 1}], "f": 1, "g": {"x": 1}, "i": 1e2}',
+        "   ",
+        '{"a": 3} trailing',
+    ]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = {r.field: r.type for r in infer_schema(df, scratch + "/schema").collect()}
+    assert got == {
+        "a": "bigint",
+        "b": "double",
+        "c": "struct<y:array<string>,z:string>",
+        "d": "string",
+        "e": "array<struct<q:bigint>>",
+        "f": "string",
+        "g": "string",
+        "i": "double",
+        "_corrupt_record": "string",
+    }
+
+
+def test_schema_inference_without_well_formed_lines(spark, scratch):
+    from larder.plans.feed import infer_schema
+
+    df = spark.createDataFrame([("not json",), ("",)], "line string")
+    got = [tuple(r) for r in infer_schema(df, scratch + "/schema").collect()]
+    assert got == [("_corrupt_record", "string")]
+    empty = spark.createDataFrame([], "line string")
+    assert infer_schema(empty, scratch + "/schema2").count() == 0
