@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 MAX_TERMS_PER_PASS = 50_000
+# Bound on the characters of one pass's terms, which sizes the broadcast and
+# each worker's automaton (tens of bytes per character).
+MAX_TERM_CHARS_PER_PASS = 2_000_000
 
 # The per-batch matcher below runs in executor Python workers. Shipping this
 # module's functions by value means executors need pandas and pyahocorasick
@@ -94,29 +97,35 @@ def _match_batches(broadcasts, text_cols: Sequence[str], payload: Sequence[str])
 
 
 def _term_chunks(terms: DataFrame, max_terms_per_pass: int) -> list[list[str]]:
-    """Distinct non-NULL terms in hash chunks of at most ``max_terms_per_pass``.
+    """Distinct non-NULL terms in hash chunks of bounded count and total length.
 
-    The common case is one job: at most ``max_terms_per_pass + 1`` terms are
-    collected, and if that many exist the list is split instead. Chunk sizes
-    are then counted on the cluster and only bounded chunks are collected; if
-    hashing leaves a chunk too large, the number of chunks is doubled and the
-    terms are split again, so every term is kept.
+    One job measures the term list (count and total characters); when it is
+    within both bounds it is collected as a single chunk. Otherwise terms are
+    split by hash, chunk sizes are measured on the cluster, and only bounded
+    chunks are collected; if hashing leaves a chunk too large the number of
+    chunks is doubled and the terms split again, so every term is kept.
     """
     distinct_terms = terms.select("term").filter(F.col("term").isNotNull()).distinct()
-    head = [row.term for row in distinct_terms.limit(max_terms_per_pass + 1).collect()]
-    if len(head) <= max_terms_per_pass:
-        return [head] if head else []
-    n_chunks = -(-distinct_terms.count() // max_terms_per_pass)
-    while True:
-        chunked = distinct_terms.withColumn("_chunk", F.pmod(F.xxhash64("term"), F.lit(n_chunks)))
-        largest = chunked.groupBy("_chunk").count().agg(F.max("count")).first()[0]
-        if largest <= max_terms_per_pass:
-            break
+    sized = distinct_terms.withColumn("_chars", F.length("term"))
+    n_terms, n_chars = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("_chars"), F.lit(0))).first()
+    if n_terms == 0:
+        return []
+    n_chunks = max(-(-n_terms // max_terms_per_pass), -(-n_chars // MAX_TERM_CHARS_PER_PASS))
+    while n_chunks > 1:
+        chunked = sized.withColumn("_chunk", F.pmod(F.xxhash64("term"), F.lit(n_chunks)))
+        largest = (
+            chunked.groupBy("_chunk")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("_chars").alias("chars"))
+            .agg(F.max("n"), F.max("chars"))
+            .first()
+        )
+        if largest[0] <= max_terms_per_pass and largest[1] <= MAX_TERM_CHARS_PER_PASS:
+            return [
+                [row.term for row in chunked.filter(F.col("_chunk") == c).select("term").collect()]
+                for c in range(n_chunks)
+            ]
         n_chunks *= 2
-    return [
-        [row.term for row in chunked.filter(F.col("_chunk") == c).select("term").collect()]
-        for c in range(n_chunks)
-    ]
+    return [[row.term for row in distinct_terms.collect()]]
 
 
 def match_searches(

@@ -91,10 +91,10 @@ def beef_row_count(spark: SparkSession, warehouse: str) -> DataFrame:
 def recipe_minutes_sql(spark: SparkSession, warehouse: str) -> DataFrame:
     """The duration conversion called from SQL through ``tominutes``."""
     register_functions(spark, ["tominutes"])
-    read_recipes(spark, warehouse).createOrReplaceTempView("recipes")
     return spark.sql(
         "SELECT recipe_id, tominutes(cookTime) AS cook_minutes, "
-        "tominutes(prepTime) AS prep_minutes FROM recipes"
+        "tominutes(prepTime) AS prep_minutes FROM {recipes}",
+        recipes=read_recipes(spark, warehouse),
     )
 
 

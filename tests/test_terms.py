@@ -89,3 +89,19 @@ def test_settings_report_clean_and_case_sensitive(spark):
         (3, None): Decimal("14.00"),
         (3, "hard"): Decimal("63.00"),
     }
+
+
+def test_character_bound_splits_chunks(spark, monkeypatch):
+    import larder.operators.terms as terms_module
+
+    monkeypatch.setattr(terms_module, "MAX_TERM_CHARS_PER_PASS", 12)
+    texts = spark.createDataFrame([(t,) for t in TEXTS], "text string")
+    terms = spark.createDataFrame([(t,) for _, t in TERMS], "term string")
+    assert len(terms_module._term_chunks(terms, 1000)) > 1
+    got = {r.term: r.n for r in match_terms(texts, terms, "text").collect()}
+    expected = {}
+    for text in TEXTS:
+        for term in {t for _, t in TERMS if t is not None}:
+            if text is not None and term in text:
+                expected[term] = expected.get(term, 0) + 1
+    assert got == expected
