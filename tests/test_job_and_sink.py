@@ -108,3 +108,21 @@ def test_bad_settings_fail_before_any_read(spark, text, code):
 def test_output_may_not_replace_input(spark, scratch):
     with pytest.raises(ValueError):
         run_job(spark, settings(scratch, scratch))
+
+
+def test_command_line(spark, scratch, capsys):
+    from larder.cli import main
+
+    src = os.path.join(scratch, "in")
+    write_lines(src, "a.jsonl", RECIPES[:4])
+    out = os.path.join(scratch, "out")
+    settings_file = os.path.join(scratch, "etl_config.json")
+    with open(settings_file, "w", encoding="utf-8") as fh:
+        fh.write(settings(src, out))
+    assert main([settings_file], spark=spark) == 0
+    assert read_report(spark, out).count() == 2
+    bad = os.path.join(scratch, "bad_config.json")
+    with open(bad, "w", encoding="utf-8") as fh:
+        fh.write('{"extract": {"uri": "x"}}')
+    assert main([bad], spark=spark) == 2
+    assert "missing_section" in capsys.readouterr().err
