@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.sources.feed import parse_lines
 from larder.sources.tables import RECIPE_FIELDS
@@ -29,6 +30,20 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(lines).select(*RECIPE_FIELDS)
 
 
+def read_json_records(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """JSON Lines under ``path`` with Spark's own permissive reader.
+
+    With ``schema`` nothing is inferred; without it Spark infers one with an
+    extra pass over the files (malformed lines then show in
+    ``_corrupt_record``). Unlike :func:`read_json_lines`, text after the first
+    value on a line is ignored, as Spark's reader does.
+    """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header, replacing whatever ``path`` held.
 

@@ -126,3 +126,14 @@ def test_command_line(spark, scratch, capsys):
         fh.write('{"extract": {"uri": "x"}}')
     assert main([bad], spark=spark) == 2
     assert "missing_section" in capsys.readouterr().err
+
+
+def test_plain_json_reader_infers_or_takes_schema(spark, scratch):
+    from larder.sources.files import read_json_records
+
+    src = os.path.join(scratch, "in")
+    write_lines(src, "a.jsonl", RECIPES[:2])
+    inferred = read_json_records(spark, src)
+    assert set(inferred.columns) == {"name", "ingredients", "cookTime", "prepTime"}
+    fixed = read_json_records(spark, src, "name STRING, ingredients STRING")
+    assert [r.name for r in fixed.orderBy("name").collect()] == ["A", "B"]
