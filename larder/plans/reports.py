@@ -10,7 +10,6 @@ aggregate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.functions.durations import register_functions
 from larder.operators import aggregates

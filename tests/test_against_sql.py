@@ -1,6 +1,5 @@
 """Each report with a SQL statement of its result is compared with DuckDB at sf0.01."""
 
-import math
 from datetime import datetime
 
 import duckdb
