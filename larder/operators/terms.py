@@ -9,9 +9,10 @@ terms, and only real matches are produced.
 
 The automaton is built once per Python worker from a broadcast list of
 terms. The term list is bounded before it is broadcast: beyond
-``max_terms_per_pass`` distinct terms the list is split by hash into chunks
-and each chunk is one more pass over the recipes, so no term list of
-unbounded size is ever sent to the driver or the executors.
+``max_terms_per_pass`` distinct terms or ``MAX_TERM_CHARS_PER_PASS``
+characters the list is split by hash into chunks and each chunk is one more
+pass over the recipes, so no term list of unbounded size is ever sent to the
+driver or the executors.
 
 Each task also pre-aggregates its matches to ``(term, payload, n)`` before
 the shuffle, so a term that matches a third of all recipes costs one row per
@@ -39,6 +40,7 @@ MAX_TERM_CHARS_PER_PASS = 2_000_000
 # but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+
 def _automaton(broadcast):
     """Build (or reuse) this worker's automaton for a broadcast term list.
 
