@@ -235,3 +235,51 @@ def test_report_by_arrival_day(spark, warehouse, lines):
         for r in feed.beef_report_by_arrival_day(spark, warehouse).collect()
     }
     assert got == {k: (sizes[k], means[k]) for k in means}
+
+
+def _beef_groups(spark, warehouse):
+    """(difficulty -> list of (total, url)) for beef recipes, computed in Python."""
+    rows = duckdb.connect().execute(
+        f"SELECT ingredients, cookTime, prepTime, url FROM '{warehouse}/recipes.parquet'"
+    ).fetchall()
+    groups = collections.defaultdict(list)
+    for ing, cook, prep, url in rows:
+        if ing is None or "beef" not in lower(ing):
+            continue
+        c, p = minutes(cook), minutes(prep)
+        total = None if c is None or p is None or c + p > INT_MAX else c + p
+        groups[level(total)].append((total, url))
+    return groups
+
+
+def test_approx_distinct_urls_within_tolerance(spark, warehouse):
+    from larder.plans import reports
+
+    groups = _beef_groups(spark, warehouse)
+    got = {r.difficulty: r.n_urls for r in reports.beef_distinct_urls(spark, warehouse).collect()}
+    assert set(got) == set(groups)
+    for key, members in groups.items():
+        exact = len({url for _, url in members if url is not None})
+        assert abs(got[key] - exact) <= 0.05 * exact, (key, got[key], exact)
+
+
+def test_approx_quantiles_within_tolerance(spark, warehouse):
+    import math
+
+    from larder.plans import reports
+
+    groups = _beef_groups(spark, warehouse)
+    got = {r.difficulty: r for r in reports.beef_total_time_quantiles(spark, warehouse).collect()}
+    assert set(got) == set(groups)
+    for key, members in groups.items():
+        totals = sorted(t for t, _ in members if t is not None)
+        row = got[key]
+        assert row.n == len(members)
+        if not totals:
+            assert row.p50 is None and row.p90 is None
+            continue
+        m = len(totals)
+        for q, value in ((0.5, row.p50), (0.9, row.p90)):
+            ranks = [i + 1 for i, t in enumerate(totals) if t == value]
+            target = math.ceil(q * m)
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * m, (key, q, value)
