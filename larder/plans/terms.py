@@ -112,16 +112,6 @@ def ingredient_term_report(spark: SparkSession, warehouse: str) -> DataFrame:
     return term_report(read_recipes(spark, warehouse), read_table(spark, warehouse, "search_terms"))
 
 
-def settings_validation(spark: SparkSession, warehouse: str) -> DataFrame:
-    return validate_settings(read_table(spark, warehouse, "job_settings")).select(
-        "settings_id", "valid", "error"
-    )
-
-
-def report_per_settings(spark: SparkSession, warehouse: str) -> DataFrame:
-    return settings_report(read_recipes(spark, warehouse), read_table(spark, warehouse, "job_settings"))
-
-
 # The same results stated in SQL (DuckDB dialect), tables as views under their names.
 
 TERM_COUNTS_SQL = f"""

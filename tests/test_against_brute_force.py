@@ -16,7 +16,7 @@ import duckdb
 import pytest
 
 from larder.config import SettingsError, parse_settings
-from larder.plans import feed, terms
+from larder.plans import feed, settings, terms
 from larder.streaming import feed as feed_stream
 
 RECIPE_FIELDS = ("name", "ingredients", "url", "image", "cookTime", "recipeYield",
@@ -172,9 +172,9 @@ def test_settings_and_per_settings_report(spark, warehouse):
             text_ = lowered[rid] if s.clean else ing
             if text_ is not None and term in text_:
                 pairs.append(((sid, level(totals[rid], th.easy, th.medium, th.hard)), totals[rid]))
-    got = {r.settings_id: (r.valid, r.error) for r in terms.settings_validation(spark, warehouse).collect()}
+    got = {r.settings_id: (r.valid, r.error) for r in settings.settings_validation(spark, warehouse).collect()}
     assert got == validity
-    report = {(r.settings_id, r.difficulty): r.avg_total_cooking_time for r in terms.report_per_settings(spark, warehouse).collect()}
+    report = {(r.settings_id, r.difficulty): r.avg_total_cooking_time for r in settings.report_per_settings(spark, warehouse).collect()}
     assert report == rounded(pairs)
 
 
