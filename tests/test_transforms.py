@@ -3,6 +3,8 @@
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from larder.functions.difficulty import Thresholds
@@ -179,3 +181,21 @@ def test_quantiles_and_distinct_urls(spark):
     assert urls == {"easy": 29, "medium": 31, "hard": 40}
     nulls = recipes(spark, [(1, "beef", "PT1M", "PT1M")]).withColumn("url", F.lit(None).cast("string"))
     assert aggregates.approx_distinct_urls(classify(nulls)).first().n_urls == 0
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 2**31 - 1), st.integers(0, 200)), min_size=1, max_size=40))
+def test_rounded_mean_is_exact(spark, totals):
+    from decimal import ROUND_HALF_UP
+
+    df = spark.createDataFrame([(t,) for t in totals], "total_time int").withColumn(
+        "difficulty", F.lit("x")
+    )
+    got = aggregates.difficulty_report(df).first().avg_total_cooking_time
+    known = [t for t in totals if t is not None]
+    expected = (
+        None
+        if not known
+        else (Decimal(sum(known)) / len(known)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    )
+    assert got == expected
