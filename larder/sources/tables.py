@@ -48,6 +48,16 @@ def table_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}.parquet"
 
 
+def table_stream_path(warehouse: str, table: str) -> str:
+    """A path for ``readStream`` naming one table of the warehouse.
+
+    The table name is written as a one-alternative glob, ``{name.parquet}``:
+    a file stream needs a folder or a glob, and the glob covers both a table
+    stored as one file and one stored as a folder of part files.
+    """
+    return f"{warehouse.rstrip('/')}/{{{table}.parquet}}"
+
+
 def read_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Read one stored table of the warehouse."""
     return spark.read.parquet(table_path(warehouse, table))

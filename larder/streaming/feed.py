@@ -32,7 +32,7 @@ from larder.functions.json_lines import blank_line, parse_object
 from larder.functions.text import contains_term, lower_text
 from larder.operators.recipes import DEFAULT_TERM, classify
 from larder.sources.feed import LINE_KEY, parse_lines
-from larder.sources.tables import FEED_SCHEMA, RECIPE_FIELDS
+from larder.sources.tables import FEED_SCHEMA, RECIPE_FIELDS, table_stream_path
 from larder.sources.workspace import run_dir
 
 REPORT_SCHEMA = "difficulty STRING, avg_total_cooking_time DECIMAL(38,2)"
@@ -171,7 +171,7 @@ def read_output(spark: SparkSession, output: str, schema: str) -> DataFrame:
 def streaming_beef_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Run the report stream over the stored feed until it is caught up; return the report."""
     folder = run_dir(spark, "stream-report")
-    feed = read_feed_stream(spark, warehouse, file_glob="recipe_lines.parquet")
+    feed = read_feed_stream(spark, table_stream_path(warehouse, "recipe_lines"))
     start_report(feed, f"{folder}/checkpoint", f"{folder}/report").awaitTermination()
     return read_output(spark, f"{folder}/report", REPORT_SCHEMA)
 
@@ -179,6 +179,6 @@ def streaming_beef_report(spark: SparkSession, warehouse: str) -> DataFrame:
 def streaming_feed_quality(spark: SparkSession, warehouse: str) -> DataFrame:
     """Run the quality stream over the stored feed until it is caught up; return the counts."""
     folder = run_dir(spark, "stream-quality")
-    feed = read_feed_stream(spark, warehouse, file_glob="recipe_lines.parquet")
+    feed = read_feed_stream(spark, table_stream_path(warehouse, "recipe_lines"))
     start_quality(feed, f"{folder}/checkpoint", f"{folder}/quality").awaitTermination()
     return read_output(spark, f"{folder}/quality", QUALITY_SCHEMA)

@@ -1,6 +1,9 @@
 """Streaming report and feed quality: restarts, repeated deliveries, late rows."""
 
 import collections
+import glob
+import os
+import shutil
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -12,6 +15,7 @@ from larder.streaming.feed import (
     read_output,
     start_quality,
     start_report,
+    streaming_beef_report,
 )
 
 DAY1 = datetime(2026, 3, 1, 10, 0, 0)
@@ -75,3 +79,18 @@ def test_quality_counts_each_line_once(spark, scratch):
         [(DAY1.date(), (3, 1, 0, 1)), (DAY2.date(), (2, 0, 1, 1)), (DAY0.date(), (2, 0, 0, 2))]
     )
     assert got == dict(expected)
+
+
+def test_stored_feed_as_file_or_folder(spark, scratch):
+    rows = BATCH_1 + BATCH_2
+    as_file = f"{scratch}/file_layout"
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/tmp_one")
+    os.makedirs(as_file)
+    part = glob.glob(f"{scratch}/tmp_one/part-*.parquet")[0]
+    shutil.copy(part, f"{as_file}/recipe_lines.parquet")
+    as_folder = f"{scratch}/folder_layout"
+    spark.createDataFrame(rows, FEED_SCHEMA).repartition(3).write.parquet(f"{as_folder}/recipe_lines.parquet")
+    expected = {"easy": Decimal("15.00"), "medium": Decimal("40.00"), "hard": Decimal("90.00"), None: None}
+    for warehouse in (as_file, as_folder):
+        got = {r.difficulty: r.avg_total_cooking_time for r in streaming_beef_report(spark, warehouse).collect()}
+        assert got == expected
