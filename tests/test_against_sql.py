@@ -59,3 +59,27 @@ def test_matches_sql(spark, data_dir, duck, job, sql):
     expected = sorted((tuple(normalise(v) for v in r) for r in result.fetchall()), key=sort_key)
     assert df.columns == [d[0] for d in result.description]
     assert got == expected
+
+
+@pytest.fixture()
+def other_session_settings(spark):
+    keys = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    yield
+    for k, v in saved.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (reports.beef_difficulty_report, reports.DIFFICULTY_REPORT_SQL),
+        (reports.recipe_minutes, reports.MINUTES_PER_RECIPE_SQL),
+        (feed.late_files, feed.LATE_FILES_SQL),
+    ],
+    ids=["report", "minutes", "late_files"],
+)
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, data_dir, duck, other_session_settings, job, sql):
+    test_matches_sql(spark, data_dir, duck, job, sql)
