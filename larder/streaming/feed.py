@@ -22,6 +22,7 @@ aggregate state itself stays a handful of rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -165,7 +166,13 @@ def start_quality(
 
 
 def read_output(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(output)
+    """The stream's current result; empty until its first batch has been written."""
+    try:
+        return spark.read.schema(schema).parquet(output)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def streaming_beef_report(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -94,3 +94,9 @@ def test_stored_feed_as_file_or_folder(spark, scratch):
     for warehouse in (as_file, as_folder):
         got = {r.difficulty: r.avg_total_cooking_time for r in streaming_beef_report(spark, warehouse).collect()}
         assert got == expected
+
+
+def test_empty_landing_folder_gives_empty_report(spark, scratch):
+    land_dir = f"{scratch}/landing"
+    os.makedirs(land_dir)
+    assert run_report(spark, land_dir, scratch) == {}
