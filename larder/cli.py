@@ -27,6 +27,7 @@ def shipped_settings() -> str | None:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parse arguments, run the job, and return a process exit code (0 ok, 2 rejected settings)."""
     parser = argparse.ArgumentParser(description="JSON Lines recipes in, difficulty report CSV out.")
     parser.add_argument("settings", nargs="?", help="settings JSON file (default: shipped *config.json)")
     args = parser.parse_args(argv)

@@ -66,6 +66,7 @@ def parse_settings(text: str) -> JobSettings:
 
 
 def settings_from_dict(doc: dict) -> JobSettings:
+    """Check an already parsed settings object (sections, keys, types) and build :class:`JobSettings`."""
     sections = {}
     for name in ("extract", "transform", "load"):
         if not isinstance(doc.get(name), dict):

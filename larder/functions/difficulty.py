@@ -46,6 +46,7 @@ def difficulty(total: Column, easy=30, medium=60, hard=60) -> Column:
 
 
 def difficulty_for(total: Column, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
+    """Difficulty label of ``total`` under a :class:`Thresholds` value."""
     return difficulty(total, thresholds.easy, thresholds.medium, thresholds.hard)
 
 

@@ -48,6 +48,7 @@ def blank_line(line: Column) -> Column:
 
 
 def string_struct(fields: Sequence[str]) -> StructType:
+    """A struct type with one nullable string field per name."""
     return StructType([StructField(name, StringType(), True) for name in fields])
 
 

@@ -54,10 +54,12 @@ def difficulty_report(classified: DataFrame) -> DataFrame:
 
 
 def difficulty_counts(classified: DataFrame) -> DataFrame:
+    """Number of rows per difficulty, the NULL level included: ``difficulty, n_recipes``."""
     return classified.groupBy("difficulty").agg(F.count(F.lit(1)).alias("n_recipes"))
 
 
 def total_time_histogram(classified: DataFrame) -> DataFrame:
+    """Number of rows per total minutes, NULL as one row: ``total_time, n_recipes``."""
     return classified.groupBy("total_time").agg(F.count(F.lit(1)).alias("n_recipes"))
 
 

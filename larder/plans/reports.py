@@ -25,6 +25,7 @@ from larder.sources.tables import RECIPE_SCHEMA, read_recipes
 
 
 def beef_recipes_classified(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Stored recipes mentioning beef, with minutes, total time and difficulty (30 / 60 / 60)."""
     return read_recipes(spark, warehouse).transform(filter_ingredient).transform(classify)
 
 
@@ -34,26 +35,34 @@ def beef_difficulty_report(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def beef_avg_time_by_difficulty(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Unrounded mean total minutes per difficulty: ``difficulty, avg_total_time`` (DOUBLE)."""
     return aggregates.avg_time_by_difficulty(beef_recipes_classified(spark, warehouse))
 
 
 def beef_difficulty_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Beef recipes per difficulty, unknown totals included: ``difficulty, n_recipes``."""
     return aggregates.difficulty_counts(beef_recipes_classified(spark, warehouse))
 
 
 def beef_total_time_histogram(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Beef recipes per total minutes, to choose thresholds: ``total_time, n_recipes``."""
     return aggregates.total_time_histogram(beef_recipes_classified(spark, warehouse))
 
 
 def beef_total_time_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Group size and approximate median and 90th percentile of total minutes per difficulty:
+    ``difficulty, n, p50, p90``."""
     return aggregates.approx_total_time_quantiles(beef_recipes_classified(spark, warehouse))
 
 
 def beef_distinct_urls(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Approximate distinct recipe pages per difficulty: ``difficulty, n_urls``."""
     return aggregates.approx_distinct_urls(beef_recipes_classified(spark, warehouse))
 
 
 def beef_recipe_detail(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per-recipe view behind the report: ``recipe_id, name, cookTime_in_Min,
+    prepTime_in_Min, total_time, difficulty`` for each beef recipe."""
     return recipe_detail(read_recipes(spark, warehouse))
 
 
@@ -66,24 +75,28 @@ def beef_recipes(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def recipes_lower_cased(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every stored recipe, all ten columns, with ingredients lower-cased."""
     return read_recipes(spark, warehouse).transform(normalize_ingredients).select(
         *RECIPE_SCHEMA.fieldNames()
     )
 
 
 def recipe_minutes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Minutes of both durations of every stored recipe: ``recipe_id, cookTime_in_Min, prepTime_in_Min``."""
     return read_recipes(spark, warehouse).transform(with_duration_minutes).select(
         "recipe_id", "cookTime_in_Min", "prepTime_in_Min"
     )
 
 
 def recipe_difficulty(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Total minutes and difficulty of every stored recipe: ``recipe_id, total_time, difficulty``."""
     return read_recipes(spark, warehouse).transform(classify).select(
         "recipe_id", "total_time", "difficulty"
     )
 
 
 def beef_row_count(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One row: all stored recipes and those mentioning beef, ``n_rows, n_matching``."""
     return row_count(read_recipes(spark, warehouse))
 
 
@@ -98,10 +111,13 @@ def recipe_minutes_sql(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def duration_quality(spark: SparkSession, warehouse: str) -> DataFrame:
+    """NULL, unparseable and valid counts per duration column:
+    ``column_name, n_null, n_invalid, n_valid``."""
     return aggregates.duration_quality_summary(read_recipes(spark, warehouse))
 
 
 def duration_failures(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each distinct unparseable duration text with its counts: ``duration_text, n_cook, n_prep``."""
     return aggregates.duration_parse_failures(read_recipes(spark, warehouse))
 
 
@@ -120,6 +136,7 @@ _CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:\x{B7}\x{2019}"
 
 
 def full_lower_sql(arg: str) -> str:
+    """DuckDB expression giving the full (ICU root) lower-case mapping of ``arg``."""
     final_sigma = (
         f"([{_CASED}][{_CASE_IGNORABLE}]*)σ"
         f"([{_CASE_IGNORABLE}]*(?:[^{_CASED}{_CASE_IGNORABLE}]|$))"

@@ -105,10 +105,13 @@ def settings_report(recipes: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def ingredient_term_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Stored recipes matching each search term: ``term_id, term, n_recipes``."""
     return term_counts(read_recipes(spark, warehouse), read_table(spark, warehouse, "search_terms"))
 
 
 def ingredient_term_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Difficulty report for every non-NULL search term:
+    ``term_id, term, difficulty, avg_total_cooking_time``."""
     return term_report(read_recipes(spark, warehouse), read_table(spark, warehouse, "search_terms"))
 
 

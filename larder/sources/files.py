@@ -62,6 +62,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Data lines of a CSV folder with a header, read with the given DDL schema."""
     return spark.read.option("header", True).schema(schema).csv(path)
 
 

@@ -45,6 +45,7 @@ FEED_SCHEMA = StructType(
 
 
 def table_path(warehouse: str, table: str) -> str:
+    """Path of one table of the warehouse, whether stored as a file or a folder."""
     return f"{warehouse.rstrip('/')}/{table}.parquet"
 
 
@@ -64,8 +65,10 @@ def read_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
 
 
 def read_recipes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored ``recipes`` table."""
     return read_table(spark, warehouse, "recipes")
 
 
 def read_feed(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored feed, ``recipe_lines``: one row per landed line."""
     return read_table(spark, warehouse, "recipe_lines")
