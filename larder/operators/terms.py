@@ -65,7 +65,9 @@ def _automaton(broadcast):
     return cached
 
 
-def _match_batches(broadcasts, text_cols: Sequence[str], payload: Sequence[str]):
+def _match_batches(
+    search_ids: Sequence[int], broadcasts, text_cols: Sequence[str], payload: Sequence[str]
+):
     """Per batch: for each search, find its terms in its text column and count."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,7 +89,7 @@ def _match_batches(broadcasts, text_cols: Sequence[str], payload: Sequence[str])
             if not rows:
                 continue
             matched = batch.iloc[rows][list(payload)].reset_index(drop=True)
-            matched["search"] = searches
+            matched["search"] = [search_ids[s] for s in searches]
             matched["term"] = [broadcasts[s].value[i] for s, i in zip(searches, term_idx)]
             yield (
                 matched.groupby(["search", "term", *payload], dropna=False, sort=False)
@@ -147,22 +149,25 @@ def match_searches(
     """
     spark = texts.sparkSession
     payload = list(payload)
-    text_cols = [text_col for text_col, _ in searches]
-    source = texts.select(*dict.fromkeys(text_cols), *payload)
     schema = StructType(
         [StructField("search", IntegerType(), False), StructField("term", StringType(), False)]
-        + [source.schema[p] for p in payload]
+        + [texts.schema[p] for p in payload]
         + [StructField("n", LongType(), False)]
     )
     chunk_lists = [_term_chunks(terms, max_terms_per_pass) for _, terms in searches]
-    n_passes = max((len(c) for c in chunk_lists), default=0)
-    if n_passes == 0:
+    # Searches without terms are left out, so their text never reaches Python.
+    active = [i for i, chunks in enumerate(chunk_lists) if chunks]
+    if not active:
         return spark.createDataFrame([], schema)
+    text_cols = [searches[i][0] for i in active]
+    source = texts.select(*dict.fromkeys(text_cols), *payload)
+    n_passes = max(len(chunk_lists[i]) for i in active)
     passes = []
     for p in range(n_passes):
-        lists = [chunks[p] if p < len(chunks) else [] for chunks in chunk_lists]
+        lists = [chunk_lists[i][p] if p < len(chunk_lists[i]) else [] for i in active]
         broadcasts = [spark.sparkContext.broadcast(terms) for terms in lists]
-        passes.append(source.mapInPandas(_match_batches(broadcasts, text_cols, payload), schema))
+        run = _match_batches(active, broadcasts, text_cols, payload)
+        passes.append(source.mapInPandas(run, schema))
     union = passes[0]
     for other in passes[1:]:
         union = union.unionByName(other)

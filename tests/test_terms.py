@@ -105,3 +105,13 @@ def test_character_bound_splits_chunks(spark, monkeypatch):
             if text is not None and term in text:
                 expected[term] = expected.get(term, 0) + 1
     assert got == expected
+
+
+def test_search_without_terms_keeps_indices(spark):
+    from larder.operators.terms import match_searches
+
+    texts = spark.createDataFrame([("beef stew", "Beef Stew")], "lower string, raw string")
+    none = spark.createDataFrame([(None,)], "term string")
+    some = spark.createDataFrame([("Beef",)], "term string")
+    got = [tuple(r) for r in match_searches(texts, [("lower", none), ("raw", some)]).collect()]
+    assert got == [(1, "Beef", 1)]
