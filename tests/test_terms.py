@@ -19,11 +19,13 @@ TEXTS = [
     "İrmik and ΣΑΛΤΣΑ ΟΣ",
     "a.b_c\\d 'q'",
     "ground beef, beef again, beef",
+    "Fresh Salmon 🔥 (spicy)",
 ]
 TERMS = [
     (1, "beef"), (2, "BEEF"), (3, "beef"), (4, ""), (5, None), (6, "%"), (7, "_"),
     (8, "."), (9, "\\"), (10, "'"), (11, " "), (12, "i̇rmik"), (13, "σαλτσα"),
     (14, "salt\r\n2"), (15, "tofu"), (16, "b-e-e-f"), (17, "ground beef"), (18, "ｂｅｅｆ"),
+    (19, "🔥"),
 ]
 
 
@@ -59,7 +61,8 @@ def test_term_counts(spark):
         for tid, _ in TERMS
     }
     assert got == expected
-    assert got[12] == 1 and got[13] == 1 and got[4] == 9 and got[5] == 0 and got[18] == 0
+    assert got[12] == 1 and got[13] == 1 and got[4] == 10 and got[5] == 0 and got[18] == 0
+    assert got[19] == 1
 
 
 def test_term_report(spark):
