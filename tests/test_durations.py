@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.durations import duration_minutes, register_functions
 
+# Made-up duration texts with the minutes they must give (None: invalid).
 CASES = [
     ("PT15M", 15),
     ("PT90M", 90),

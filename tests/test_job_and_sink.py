@@ -23,6 +23,7 @@ def write_lines(folder, name, lines):
         fh.write("".join(lines))
 
 
+# Made-up JSON Lines recipes, including deliberately broken lines.
 RECIPES = [
     '{"name": "A", "ingredients": "Beef", "cookTime": "PT6M", "prepTime": "PT15M"}\n',
     '{"name": "B", "ingredients": "beef", "cookTime": "PT10M", "prepTime": "PT6M"}\r\n',

@@ -9,6 +9,7 @@ from larder.plans.feed import load_feed, read_loaded, read_quarantine
 from larder.sources.feed import json_scan, quarantine
 from larder.sources.tables import FEED_SCHEMA, RECIPE_FIELDS
 
+# Made-up recipe lines for the tests, many deliberately malformed.
 GOOD = '{"name": "Stew", "ingredients": "1 kg Beef", "cookTime": "PT1H", "prepTime": "PT5M"}'
 LINES = [
     # (line, malformed); None means blank (no row)

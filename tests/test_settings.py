@@ -31,6 +31,7 @@ def doc(**changes):
     return json.dumps(d)
 
 
+# Made-up settings documents, many deliberately invalid, with the expected code.
 CASES = [
     (json.dumps(BASE), None),
     ("  " + json.dumps(BASE) + "\n", None),

@@ -30,6 +30,7 @@ def line(ingredients, cook, prep):
     )
 
 
+# Made-up feed rows; one line is deliberately broken JSON.
 BATCH_1 = [
     ("landing/2026-03-01/a.jsonl", 1, DAY1, line("Beef", "PT10M", "PT5M")),
     ("landing/2026-03-01/a.jsonl", 2, DAY1, line("tofu", "PT10M", "PT5M")),

@@ -8,6 +8,7 @@ from larder.operators.terms import match_terms
 from larder.plans.terms import settings_report, term_counts, term_report
 from larder.sources.tables import RECIPE_SCHEMA
 
+# Made-up ingredient texts and search terms with awkward characters.
 TEXTS = [
     "500 g Beef\n1 Onion",
     "Salt\r\n2 cups BEEF stock",
