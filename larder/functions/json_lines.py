@@ -79,3 +79,15 @@ def parse_object(line: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     )
     record = F.when(well_formed, wrapped[_WRAP_KEY])
     return well_formed, record
+
+
+def json_string_field(line: Column, field: str) -> Column:
+    """True when the top-level ``field`` of a well-formed object line is a JSON string.
+
+    Uses Spark's VARIANT parse, which keeps the JSON type of each value. That
+    parse rejects repeated keys; for such a line the check gives True and
+    leaves the decision to the text of the parsed record (the last value).
+    """
+    doc = F.call_function("try_parse_json", line)
+    kind = F.call_function("schema_of_variant", F.call_function("variant_get", doc, F.lit(f"$.{field}")))
+    return F.when(doc.isNull(), F.lit(True)).otherwise(F.coalesce(kind == "STRING", F.lit(False)))

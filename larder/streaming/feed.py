@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.difficulty import DEFAULT_THRESHOLDS, Thresholds, exact_sum, rounded_mean
 from larder.functions.dates import utc_date
-from larder.functions.json_lines import blank_line, parse_object
+from larder.functions.json_lines import blank_line, json_string_field, parse_object
 from larder.functions.text import contains_term, lower_text
 from larder.operators.recipes import DEFAULT_TERM, classify
 from larder.sources.feed import LINE_KEY, parse_lines
@@ -83,12 +83,16 @@ def report_state(
 def quality_state(feed: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
     """Running line, blank, malformed and matching counts per UTC arrival day.
 
-    Each line is reduced to its key, day and three flags before the dedup.
+    Each line is reduced to its key, day and three flags before the dedup. A
+    line counts as matching only when its ingredients value is a JSON string
+    containing the term; that type check (a VARIANT parse) runs only for
+    lines whose ingredients text already contains the term.
     """
     line = F.col("line")
     well_formed, record = parse_object(line, RECIPE_FIELDS)
     blank = blank_line(line)
-    matches = contains_term(lower_text(record["ingredients"]), lower_text(F.lit(term)))
+    text_match = contains_term(lower_text(record["ingredients"]), lower_text(F.lit(term)))
+    matches = F.when(text_match, json_string_field(line, "ingredients"))
     return (
         feed.select(
             *LINE_KEY,

@@ -125,7 +125,7 @@ def test_feed_quality_by_day(spark, warehouse, lines):
         row[0] += 1
         row[1] += blank
         row[2] += bad
-        if fields and isinstance(fields[1], str) and "beef" in lower(fields[1]):
+        if fields and isinstance(json.loads(line).get("ingredients"), str) and "beef" in lower(fields[1]):
             row[3] += 1
     got = {r.arrival_date: list(r)[1:] for r in feed_stream.streaming_feed_quality(spark, warehouse).collect()}
     assert got == dict(expected)

@@ -101,3 +101,18 @@ def test_empty_landing_folder_gives_empty_report(spark, scratch):
     land_dir = f"{scratch}/landing"
     os.makedirs(land_dir)
     assert run_report(spark, land_dir, scratch) == {}
+
+
+def test_quality_counts_only_string_ingredients(spark, scratch):
+    land_dir = f"{scratch}/landing"
+    rows = [
+        ("landing/2026-03-01/x.jsonl", 1, DAY1, '{"ingredients": "Beef"}'),
+        ("landing/2026-03-01/x.jsonl", 2, DAY1, '{"ingredients": {"main": "beef"}}'),
+        ("landing/2026-03-01/x.jsonl", 3, DAY1, '{"ingredients": ["beef"]}'),
+        ("landing/2026-03-01/x.jsonl", 4, DAY1, '{"ingredients": "x", "ingredients": "beef"}'),
+    ]
+    land(spark, land_dir, "part1", rows)
+    feed = read_feed_stream(spark, land_dir)
+    start_quality(feed, f"{scratch}/ck", f"{scratch}/out").awaitTermination()
+    got = [tuple(r)[1:] for r in read_output(spark, f"{scratch}/out", QUALITY_SCHEMA).collect()]
+    assert got == [(4, 0, 0, 2)]
