@@ -12,7 +12,7 @@ from larder.functions.json_lines import blank_line, parse_object
 from larder.functions.text import contains_term, lower_text
 from larder.operators.recipes import classify
 from larder.sources.feed import LINE_KEY, distinct_copies, distinct_lines, json_scan, parse_lines
-from larder.sources.tables import RECIPE_FIELDS, read_feed
+from larder.sources.tables import RECIPE_FIELDS, REPORT_FIELDS, read_feed
 from larder.sources.workspace import run_dir
 
 
@@ -131,7 +131,7 @@ def infer_schema(lines: DataFrame, target: str) -> DataFrame:
     """
     spark = lines.sparkSession
     line = F.col("line")
-    well_formed, _ = parse_object(line, RECIPE_FIELDS)
+    well_formed, _ = parse_object(line, ("name",))
     checked = lines.filter(~blank_line(line)).select(line, well_formed.alias("ok"))
     checked.filter("ok").select("line").write.option("lineSep", "\n").option(
         "compression", "gzip"
@@ -161,7 +161,7 @@ def feed_load_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """
     feed = read_feed(spark, warehouse)
     line = F.col("line")
-    well_formed, _ = parse_object(line, RECIPE_FIELDS)
+    well_formed, _ = parse_object(line, ("name",))
     blank = blank_line(line)
     flags = distinct_lines(
         feed.select(
@@ -186,7 +186,7 @@ def beef_report_by_arrival_day(spark: SparkSession, warehouse: str) -> DataFrame
     Lines are parsed, matched and reduced to (key, day, level, total) before
     the dedup; the report is then one aggregate per day and level.
     """
-    recipes = parse_lines(read_feed(spark, warehouse))
+    recipes = parse_lines(read_feed(spark, warehouse), fields=REPORT_FIELDS)
     matched = recipes.filter(contains_term(lower_text("ingredients"), lower_text(F.lit("beef"))))
     narrow = classify(matched).select(
         *LINE_KEY, utc_date("arrived_at").alias("arrival_date"), "difficulty", "total_time"

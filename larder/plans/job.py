@@ -4,7 +4,8 @@ Steps, as one Spark plan per run:
 
 1. check the settings document (on the driver, before any input is read);
 2. register the requested SQL functions (unknown names are rejected first);
-3. read the files with the fixed nine-field schema, no inference;
+3. read the files with the fixed nine-field schema, no inference, parsing
+   only the three fields the report uses;
 4. lower-case ingredients when ``clean`` is set;
 5. keep recipes containing the term, convert durations, classify;
 6. average per difficulty, exact and rounded half up;
@@ -29,6 +30,7 @@ from larder.operators.aggregates import difficulty_report
 from larder.operators.recipes import classify, normalize_ingredients
 from larder.plans.reports import DIFFICULTY_REPORT_SQL, beef_recipes_classified
 from larder.sources.files import read_csv_text, read_csv_typed, read_json_lines, write_csv
+from larder.sources.tables import REPORT_FIELDS
 from larder.sources.workspace import run_dir
 
 REPORT_COLUMNS = ("difficulty", "avg_total_cooking_time")
@@ -62,7 +64,7 @@ def run_job(spark: SparkSession, settings: JobSettings | str) -> str:
     if isinstance(settings, str):
         settings = parse_settings(settings)
     _check_paths(settings)
-    recipes = read_json_lines(spark, settings.uri)
+    recipes = read_json_lines(spark, settings.uri, fields=REPORT_FIELDS)
     write_csv(transform(spark, recipes, settings), settings.load_path, single_file=True)
     return settings.load_path
 

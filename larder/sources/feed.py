@@ -12,6 +12,8 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,20 +41,26 @@ def distinct_copies(rows: DataFrame) -> DataFrame:
     return rows.repartition(*LINE_KEY).distinct()
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse non-blank lines into the nine recipe fields.
+def parse_lines(
+    lines: DataFrame, line_col: str = "line", fields: Sequence[str] = RECIPE_FIELDS
+) -> DataFrame:
+    """Parse non-blank lines into recipe fields (by default all nine).
 
-    Adds ``malformed`` (not exactly one JSON object) and the nine string
-    fields, which are all NULL for a malformed line. Blank lines are dropped.
-    Other columns of ``lines`` pass through. No dedup: see :func:`json_scan`.
+    Adds ``malformed`` (not exactly one JSON object) and the string
+    ``fields``, which are all NULL for a malformed line. Blank lines are
+    dropped. Other columns of ``lines`` pass through. No dedup: see
+    :func:`json_scan`. Whether a line is well formed does not depend on
+    ``fields`` (the whole line is always checked); asking only for the fields
+    a job uses saves copying the others, such as long descriptions, out of
+    every line.
     """
     line = F.col(line_col)
-    well_formed, record = parse_object(line, RECIPE_FIELDS)
+    well_formed, record = parse_object(line, fields)
     parsed = lines.filter(~blank_line(line)).withColumn("_record", record)
     return parsed.select(
         *lines.columns,
         F.col("_record").isNull().alias("malformed"),
-        *[F.col("_record")[name].alias(name) for name in RECIPE_FIELDS],
+        *[F.col("_record")[name].alias(name) for name in fields],
     )
 
 
@@ -68,7 +76,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
     Malformed lines are picked out before the dedup, so only they are shuffled.
     """
     line = F.col("line")
-    well_formed, _ = parse_object(line, RECIPE_FIELDS)
+    well_formed, _ = parse_object(line, ("name",))
     bad = feed.filter(~blank_line(line) & ~well_formed)
     return distinct_copies(bad.select(*LINE_KEY, "arrived_at", "line"))
 

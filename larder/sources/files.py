@@ -12,14 +12,17 @@ from larder.sources.feed import parse_lines
 from larder.sources.tables import RECIPE_FIELDS
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_json_lines(
+    spark: SparkSession, path: str, fields: Sequence[str] = RECIPE_FIELDS
+) -> DataFrame:
     """Recipes from JSON Lines files under ``path``, with the fixed nine-field schema.
 
     No schema is inferred. Files are read as text split on line feeds (a
     CR before the line feed is JSON white space), so every line is checked
     by the strict object parser: blank lines give no row, a line that is not
     exactly one JSON object gives a row with all nine fields NULL. Files in
-    subfolders are read too, whatever the folder names look like.
+    subfolders are read too, whatever the folder names look like. ``fields``
+    narrows the output to the recipe fields a job reads.
     """
     lines = (
         spark.read.option("lineSep", "\n")
@@ -27,7 +30,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
         .text(path)
         .withColumnRenamed("value", "line")
     )
-    return parse_lines(lines).select(*RECIPE_FIELDS)
+    return parse_lines(lines, fields=fields).select(*fields)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -29,6 +29,9 @@ RECIPE_FIELDS = (
     "description",
 )
 
+# The fields the difficulty report reads; jobs that only report parse these.
+REPORT_FIELDS = ("ingredients", "cookTime", "prepTime")
+
 RECIPE_SCHEMA = StructType(
     [StructField("recipe_id", LongType(), False)]
     + [StructField(name, StringType(), True) for name in RECIPE_FIELDS]

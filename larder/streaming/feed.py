@@ -33,7 +33,7 @@ from larder.functions.json_lines import blank_line, json_string_field, parse_obj
 from larder.functions.text import contains_term, lower_text
 from larder.operators.recipes import DEFAULT_TERM, classify
 from larder.sources.feed import LINE_KEY, parse_lines
-from larder.sources.tables import FEED_SCHEMA, RECIPE_FIELDS, table_stream_path
+from larder.sources.tables import FEED_SCHEMA, REPORT_FIELDS, table_stream_path
 from larder.sources.workspace import run_dir
 
 REPORT_SCHEMA = "difficulty STRING, avg_total_cooking_time DECIMAL(38,2)"
@@ -69,7 +69,7 @@ def report_state(
     before the dedup, so the seen-keys state holds only matching lines and
     the shuffle carries no text.
     """
-    recipes = parse_lines(feed)
+    recipes = parse_lines(feed, fields=REPORT_FIELDS)
     matched = recipes.filter(contains_term(lower_text("ingredients"), lower_text(F.lit(term))))
     return (
         classify(matched, thresholds)
@@ -89,7 +89,7 @@ def quality_state(feed: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
     lines whose ingredients text already contains the term.
     """
     line = F.col("line")
-    well_formed, record = parse_object(line, RECIPE_FIELDS)
+    well_formed, record = parse_object(line, ("ingredients",))
     blank = blank_line(line)
     text_match = contains_term(lower_text(record["ingredients"]), lower_text(F.lit(term)))
     matches = F.when(text_match, json_string_field(line, "ingredients"))
