@@ -8,6 +8,6 @@ built from Spark's native expressions, so Catalyst sees one plan per job.
 """
 
 from larder.functions.difficulty import Thresholds
-from larder.functions.durations import duration_minutes, register_functions
+from larder.functions.durations import duration_minutes, register_functions, with_minutes
 
-__all__ = ["Thresholds", "duration_minutes", "register_functions"]
+__all__ = ["Thresholds", "duration_minutes", "register_functions", "with_minutes"]
