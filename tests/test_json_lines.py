@@ -4,7 +4,11 @@ import json
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from larder.functions.json_lines import parse_object
 from larder.plans.feed import load_feed, read_loaded, read_quarantine
 from larder.sources.feed import json_scan, quarantine
 from larder.sources.tables import FEED_SCHEMA, RECIPE_FIELDS
@@ -135,3 +139,56 @@ def test_schema_inference_without_well_formed_lines(spark, scratch):
     assert got == [("_corrupt_record", "string")]
     empty = spark.createDataFrame([], "line string")
     assert infer_schema(empty, scratch + "/schema2").count() == 0
+
+
+def _strict_object(text):
+    """Python's verdict: exactly one JSON object, strict strings, no NaN."""
+
+    def reject(name):
+        raise ValueError(name)
+
+    try:
+        return isinstance(json.loads(text, parse_constant=reject), dict)
+    except ValueError:
+        return False
+
+
+_json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.text(max_size=8),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=5), inner, max_size=3),
+    max_leaves=8,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.dictionaries(st.text(max_size=6), _json_values, max_size=4),
+            st.sampled_from(["", " ", "\t", "\r"]),
+            st.sampled_from(["none", "append", "drop", "double"]),
+            st.sampled_from(["", "}", "]", ",", ' {"a": 1}', ", \"k\": 2", "x", "{}"]),
+            st.integers(0, 200),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_strict_check_agrees_with_python(spark, cases):
+    # Made-up documents, some deliberately damaged.
+    texts = []
+    for doc, pad, mutation, junk, pos in cases:
+        text = pad + json.dumps(doc, ensure_ascii=False) + pad
+        if mutation == "append":
+            text = text + junk
+        elif mutation == "drop" and text:
+            i = pos % len(text)
+            text = text[:i] + text[i + 1 :]
+        elif mutation == "double" and text:
+            i = pos % len(text)
+            text = text[:i] + text[i] + text[i:]
+        texts.append(text)
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    well_formed, _ = parse_object(F.col("line"), ("a",))
+    got = [r.ok for r in df.select(F.coalesce(well_formed, F.lit(False)).alias("ok")).collect()]
+    assert got == [_strict_object(t) for t in texts]
