@@ -1,5 +1,7 @@
 """Duration text to minutes: the accepted grammar and its rejects."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -116,3 +118,22 @@ def test_staged_columns_agree_with_expression(spark):
     got = with_minutes(df, {"staged": "text"}).withColumn("single", duration_minutes("text"))
     assert got.columns == ["text", "staged", "single"]
     assert got.filter(~F.col("staged").eqNullSafe(F.col("single"))).count() == 0
+
+
+_GRAMMAR = re.compile(r"(?:PT|CT)(?:([0-9]+)H(?:([0-9]+)M)?|([0-9]+)M)\n?")
+
+
+def _python_minutes(text):
+    m = _GRAMMAR.fullmatch(text)
+    if not m:
+        return None
+    value = 60 * int(m.group(1) or 0) + int(m.group(2) or m.group(3) or 0)
+    return value if value <= 2**31 - 1 else None
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="PTCHMS0123456789\n\r -５", max_size=12), min_size=1, max_size=40))
+def test_matches_python_regex_on_random_text(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(duration_minutes("t")).collect()]
+    assert got == [_python_minutes(t) for t in texts]

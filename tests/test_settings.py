@@ -3,6 +3,8 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from larder.config import SettingsError, parse_settings
 from larder.operators.settings import settings_parameters, validate_settings
@@ -110,3 +112,41 @@ def test_parameters_fill_defaults(spark):
     assert got == {0: ("beef", True, 30, 60, 60), 1: ("Pork", False, 30, 60, 60), 2: ("beef", True, 30, 60, 60)}
     parsed = parse_settings(texts[1])
     assert (parsed.term, parsed.clean, parsed.thresholds.easy) == ("Pork", False, 30)
+
+
+_ANY = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(-(2**33), 2**33),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.sampled_from(["", "beef", "True", "False", "tominutes", "30", "in/x"]),
+    st.lists(st.sampled_from(["tominutes", "tohours", 1, None]), max_size=3),
+    st.dictionaries(st.sampled_from(["a", "b"]), st.integers(0, 3), max_size=2),
+)
+_KEYS = {
+    "extract": ["uri", "clean"],
+    "transform": ["udfs_required", "ingredient", "easy_threshold", "medium_threshold", "hard_threshold"],
+    "load": ["load_path"],
+}
+
+
+@st.composite
+def _documents(draw):
+    """Made-up settings text: random values, missing keys, sometimes a repeated key."""
+    parts = []
+    for section, keys in _KEYS.items():
+        if draw(st.integers(0, 9)) == 0:
+            continue
+        members = [f"{json.dumps(k)}: {json.dumps(draw(_ANY))}" for k in keys if draw(st.booleans())]
+        if members and draw(st.integers(0, 7)) == 0:
+            members.append(members[0])
+        parts.append(f"{json.dumps(section)}: {{{', '.join(members)}}}")
+    return "{" + ", ".join(parts) + "}"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_documents(), min_size=1, max_size=30))
+def test_validators_agree_on_generated_documents(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "settings_id bigint, settings_json string")
+    got = {r.settings_id: r.error for r in validate_settings(df).collect()}
+    assert got == {i: python_code(t) for i, t in enumerate(texts)}
