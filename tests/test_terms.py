@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from larder.operators.terms import match_terms
@@ -119,3 +121,24 @@ def test_search_without_terms_keeps_indices(spark):
     some = spark.createDataFrame([("Beef",)], "term string")
     got = [tuple(r) for r in match_searches(texts, [("lower", none), ("raw", some)]).collect()]
     assert got == [(1, "Beef", 1)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.text(alphabet="abé ΣσİiK🔥\n%_", max_size=15)), min_size=1, max_size=20),
+    st.lists(st.text(alphabet="abé ΣσİiK🔥\n%_", max_size=4), min_size=1, max_size=8),
+    st.integers(1, 5),
+)
+def test_matcher_against_brute_force_on_random_text(spark, texts, terms, per_pass):
+    # Made-up texts and terms over a small alphabet, so that terms often occur.
+    texts_df = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, k int")
+    terms_df = spark.createDataFrame([(t,) for t in terms], "term string")
+    got = {(r.term, r.k): r.n for r in match_terms(texts_df, terms_df, "text", ["k"], per_pass).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        if text is None:
+            continue
+        for term in set(terms):
+            if term in text:
+                expected[(term, i % 2)] = expected.get((term, i % 2), 0) + 1
+    assert got == expected
