@@ -23,10 +23,15 @@ DISTINCT_LG_K = 14
 
 
 def avg_time_by_difficulty(classified: DataFrame) -> DataFrame:
-    """Unrounded mean total minutes per difficulty (DOUBLE), NULL group kept."""
-    return classified.groupBy("difficulty").agg(
-        F.avg("total_time").alias("avg_total_time")
-    )
+    """Unrounded mean total minutes per difficulty (DOUBLE), NULL group kept.
+
+    The sum is exact (DECIMAL) and divided once, so the mean is the double
+    nearest the true mean even when a double running sum would lose digits
+    (past 2^53 minutes in one group). NULL when the group has no total.
+    """
+    totals = difficulty_totals(classified)
+    mean = F.col("sum_total").cast("double") / F.col("n_total")
+    return totals.select("difficulty", F.when(F.col("n_total") > 0, mean).alias("avg_total_time"))
 
 
 def difficulty_totals(classified: DataFrame, *keys: str) -> DataFrame:
