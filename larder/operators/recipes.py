@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.difficulty import DEFAULT_THRESHOLDS, Thresholds, difficulty_for
 from larder.functions.durations import with_minutes
-from larder.functions.text import contains_term, lower_text
+from larder.functions.text import contains_ignoring_case, contains_term, lower_text
 
 DEFAULT_TERM = "beef"
 
@@ -33,9 +33,7 @@ def filter_ingredient(
     text never matches.
     """
     if clean:
-        # Spark lower-cases the literal too (constant-folded), so text and
-        # term go through the same case mapping.
-        return df.filter(contains_term(lower_text(column), lower_text(F.lit(term))))
+        return df.filter(contains_ignoring_case(F.col(column), term))
     return df.filter(contains_term(F.col(column), F.lit(term)))
 
 
@@ -81,7 +79,7 @@ def recipe_detail(
 
 def row_count(recipes: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
     """One row: all recipe rows and those matching ``term``, in one scan."""
-    matches = contains_term(lower_text("ingredients"), lower_text(F.lit(term)))
+    matches = contains_ignoring_case(F.col("ingredients"), term)
     return recipes.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(matches).alias("n_matching"),

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from larder.functions.dates import utc_date
 from larder.functions.difficulty import exact_sum, rounded_mean
 from larder.functions.json_lines import blank_line, parse_object
-from larder.functions.text import contains_term, lower_text
+from larder.functions.text import contains_ignoring_case
 from larder.operators.recipes import classify
 from larder.sources.feed import LINE_KEY, distinct_copies, distinct_lines, json_scan, parse_lines
 from larder.sources.tables import RECIPE_FIELDS, REPORT_FIELDS, read_feed
@@ -187,7 +187,7 @@ def beef_report_by_arrival_day(spark: SparkSession, warehouse: str) -> DataFrame
     the dedup; the report is then one aggregate per day and level.
     """
     recipes = parse_lines(read_feed(spark, warehouse), fields=REPORT_FIELDS)
-    matched = recipes.filter(contains_term(lower_text("ingredients"), lower_text(F.lit("beef"))))
+    matched = recipes.filter(contains_ignoring_case(F.col("ingredients"), "beef"))
     narrow = classify(matched).select(
         *LINE_KEY, utc_date("arrived_at").alias("arrival_date"), "difficulty", "total_time"
     )

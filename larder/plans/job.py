@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from larder.config import JobSettings, parse_settings
 from larder.functions.durations import register_functions
-from larder.functions.text import contains_term, lower_text
+from larder.functions.text import contains_ignoring_case, contains_term
 from larder.operators.aggregates import difficulty_report
 from larder.operators.recipes import classify, normalize_ingredients
 from larder.plans.reports import DIFFICULTY_REPORT_SQL, beef_recipes_classified
@@ -51,11 +51,14 @@ def transform(spark: SparkSession, recipes: DataFrame, settings: JobSettings) ->
     """Normalise, filter, classify and aggregate loaded recipes per the settings."""
     register_functions(spark, settings.functions)
     if settings.clean:
-        recipes = normalize_ingredients(recipes)
-        term = lower_text(F.lit(settings.term))
+        # Lower-casing is part of the job; the search gives the same rows on
+        # the text as stored, and Catalyst drops the lower-cased column when
+        # nothing after the filter reads it.
+        matched = recipes.filter(
+            contains_ignoring_case(F.col("ingredients"), settings.term)
+        ).transform(normalize_ingredients)
     else:
-        term = F.lit(settings.term)
-    matched = recipes.filter(contains_term(F.col("ingredients"), term))
+        matched = recipes.filter(contains_term(F.col("ingredients"), F.lit(settings.term)))
     return difficulty_report(classify(matched, settings.thresholds))
 
 

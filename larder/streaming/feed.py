@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.functions.difficulty import DEFAULT_THRESHOLDS, Thresholds, exact_sum, rounded_mean
 from larder.functions.dates import utc_date
 from larder.functions.json_lines import blank_line, json_string_field, parse_object
-from larder.functions.text import contains_term, lower_text
+from larder.functions.text import contains_ignoring_case
 from larder.operators.recipes import DEFAULT_TERM, classify
 from larder.sources.feed import LINE_KEY, parse_lines
 from larder.sources.tables import FEED_SCHEMA, REPORT_FIELDS, table_stream_path
@@ -70,7 +70,7 @@ def report_state(
     the shuffle carries no text.
     """
     recipes = parse_lines(feed, fields=REPORT_FIELDS)
-    matched = recipes.filter(contains_term(lower_text("ingredients"), lower_text(F.lit(term))))
+    matched = recipes.filter(contains_ignoring_case(F.col("ingredients"), term))
     return (
         classify(matched, thresholds)
         .select(*LINE_KEY, "difficulty", "total_time")
@@ -91,7 +91,7 @@ def quality_state(feed: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
     line = F.col("line")
     well_formed, record = parse_object(line, ("ingredients",))
     blank = blank_line(line)
-    text_match = contains_term(lower_text(record["ingredients"]), lower_text(F.lit(term)))
+    text_match = contains_ignoring_case(record["ingredients"], term)
     matches = F.when(text_match, json_string_field(line, "ingredients"))
     return (
         feed.select(

@@ -199,3 +199,33 @@ def test_rounded_mean_is_exact(spark, totals):
         else (Decimal(sum(known)) / len(known)).quantize(Decimal("0.01"), ROUND_HALF_UP)
     )
     assert got == expected
+
+
+_TRICKY = "abefIiKkİKΣσßẞ .*+?()[]{}|^$\\\n%_🔥"
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.text(alphabet=_TRICKY, max_size=12)), min_size=1, max_size=25),
+    st.text(alphabet=_TRICKY, max_size=4),
+)
+def test_case_insensitive_search_equals_lower_and_contains(spark, texts, term):
+    from larder.functions.text import contains_ignoring_case
+
+    # Made-up texts with letters whose case mapping is unusual.
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(
+        contains_ignoring_case(F.col("t"), term).alias("fast"),
+        F.lower("t").contains(F.lower(F.lit(term))).alias("slow"),
+    ).collect()
+    assert [r.fast for r in got] == [r.slow for r in got]
+
+
+def test_beef_search_avoids_lower_casing_the_text(spark):
+    from larder.functions.text import contains_ignoring_case
+
+    df = spark.createDataFrame([("Beef",)], "t string")
+    assert "lower" not in str(contains_ignoring_case(F.col("t"), "BEEF"))
+    assert "lower" in str(contains_ignoring_case(F.col("t"), "pickled beef"))
+    assert "lower" in str(contains_ignoring_case(F.col("t"), "crème"))
+    assert df.filter(contains_ignoring_case(F.col("t"), "BEEF")).count() == 1
