@@ -192,3 +192,12 @@ def test_strict_check_agrees_with_python(spark, cases):
     well_formed, _ = parse_object(F.col("line"), ("a",))
     got = [r.ok for r in df.select(F.coalesce(well_formed, F.lit(False)).alias("ok")).collect()]
     assert got == [_strict_object(t) for t in texts]
+
+
+def test_well_formed_recipes_keep_only_objects(spark):
+    from larder.sources.feed import well_formed_recipes
+
+    feed = spark.createDataFrame(feed_rows(LINES), FEED_SCHEMA)
+    got = {r.line_no for r in well_formed_recipes(feed).collect()}
+    assert got == {i for i, (_, m) in enumerate(LINES, start=1) if m is False}
+    assert "malformed" not in well_formed_recipes(feed).columns
