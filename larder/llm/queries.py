@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import exact_dedup, quality
+from larder.llm import exact_dedup, line_dedup, quality
 from larder.sources.tables import read_table as _read
 
 KEEP_SCORE = 0.3
@@ -39,3 +39,9 @@ def document_quality(spark: SparkSession, warehouse: str) -> DataFrame:
 def exact_copies(spark: SparkSession, warehouse: str) -> DataFrame:
     """Which documents repeat another's text: ``doc_id, keep_id, group_size, kept, text_sha256``."""
     return exact_dedup.find_copies(_read(spark, warehouse, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Lines dropped from every document: ``doc_id, n_lines, n_dropped, kept_sha256``."""
+    kept = line_dedup.drop_repeated_lines(_read(spark, warehouse, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
