@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import exact_dedup, line_dedup, quality
+from larder.llm import exact_dedup, licenses, line_dedup, quality, url_filter
+from larder.llm.license_catalogue import known_texts
 from larder.sources.tables import read_table as _read
 
 KEEP_SCORE = 0.3
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _held_out() -> F.Column:
@@ -45,3 +53,14 @@ def documents_without_repeated_lines(spark: SparkSession, warehouse: str) -> Dat
     """Lines dropped from every document: ``doc_id, n_lines, n_dropped, kept_sha256``."""
     kept = line_dedup.drop_repeated_lines(_read(spark, warehouse, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Whether each page's URL is allowed: ``page_id, host, path, rule, verdict``."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_read(spark, warehouse, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_licenses(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Known licences and licence notices in every document: ``doc_id, licenses, whole_text``."""
+    return licenses.scan_licenses(_read(spark, warehouse, "documents"), known_texts())
