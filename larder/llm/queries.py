@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import exact_dedup, licenses, line_dedup, quality, url_filter
+from larder.llm import decontamination, exact_dedup, licenses, line_dedup, quality, url_filter
 from larder.llm.license_catalogue import known_texts
 from larder.sources.tables import read_table as _read
 
@@ -64,3 +64,19 @@ def page_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:
 def document_licenses(spark: SparkSession, warehouse: str) -> DataFrame:
     """Known licences and licence notices in every document: ``doc_id, licenses, whole_text``."""
     return licenses.scan_licenses(_read(spark, warehouse, "documents"), known_texts())
+
+
+def benchmark_contamination(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Benchmark passages in every document:
+    ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``."""
+    found = decontamination.find_contamination(
+        _read(spark, warehouse, "documents"), _read(spark, warehouse, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
