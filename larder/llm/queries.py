@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, exact_dedup, licenses, line_dedup, quality, url_filter
+from larder.llm import (
+    decontamination,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    near_dedup,
+    quality,
+    url_filter,
+)
 from larder.llm.license_catalogue import known_texts
 from larder.sources.tables import read_table as _read
 
@@ -80,3 +88,8 @@ def benchmark_contamination(spark: SparkSession, warehouse: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_copies(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Groups of similar documents: ``doc_id, n_shingles, component_id, kept``."""
+    return near_dedup.find_near_copies(_read(spark, warehouse, "documents"))
