@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from larder.llm import (
     line_dedup,
     near_dedup,
     quality,
+    sentencepiece_codec,
     url_filter,
 )
 from larder.llm.license_catalogue import known_texts
@@ -93,3 +96,16 @@ def benchmark_contamination(spark: SparkSession, warehouse: str) -> DataFrame:
 def near_copies(spark: SparkSession, warehouse: str) -> DataFrame:
     """Groups of similar documents: ``doc_id, n_shingles, component_id, kept``."""
     return near_dedup.find_near_copies(_read(spark, warehouse, "documents"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder of tokenizers that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sentencepiece_round_trip(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every document encoded and decoded again: ``doc_id, n_tokens, token_ids, decoded``."""
+    docs = _read(spark, warehouse, "documents").select("doc_id", "text")
+    encoded = sentencepiece_codec.encode_documents(docs, piece_model()).drop("text")
+    decoded = sentencepiece_codec.decode_documents(encoded, piece_model(), text="decoded")
+    return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
