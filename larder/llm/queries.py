@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (
@@ -13,12 +13,16 @@ from larder.llm import (
     licenses,
     line_dedup,
     near_dedup,
+    packing,
     quality,
     sentencepiece_codec,
     url_filter,
+    warc,
 )
 from larder.llm.license_catalogue import known_texts
-from larder.sources.tables import read_table as _read
+from larder.sources.shipping import ship_library
+from larder.sources.tables import read_table
+from larder.sources.workspace import run_dir
 
 KEEP_SCORE = 0.3
 URL_RULES = [
@@ -30,23 +34,26 @@ URL_RULES = [
 ]
 
 
-def _held_out() -> F.Column:
+def _read(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    ship_library(spark)
+    return read_table(spark, warehouse, table)
+
+
+def _held_out() -> Column:
     """Every fifth document by a checksum of its id is kept from training."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def quality_model(spark: SparkSession, warehouse: str) -> quality.AdditiveModel:
-    """The quality model trained on the labelled documents that are not held out."""
-    labels = _read(spark, warehouse, "labels").filter(~_held_out())
-    return quality.train_quality_model(
-        _read(spark, warehouse, "documents"), labels.select("doc_id", F.col("quality").alias("label"))
-    )
+def quality_model(docs: DataFrame, warehouse: str) -> quality.AdditiveModel:
+    """The quality model, trained on the labelled ones of ``docs`` that are not held out."""
+    labels = _read(docs.sparkSession, warehouse, "labels").filter(~_held_out())
+    return quality.train_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
 
 
 def document_quality(spark: SparkSession, warehouse: str) -> DataFrame:
     """Quality score of every document: ``doc_id, held_out, score, predicted``."""
     docs = _read(spark, warehouse, "documents").select("doc_id", "text")
-    scored = quality.score_quality(docs, quality_model(spark, warehouse))
+    scored = quality.score_quality(docs, quality_model(docs, warehouse))
     return scored.select(
         "doc_id",
         _held_out().alias("held_out"),
@@ -98,6 +105,12 @@ def near_copies(spark: SparkSession, warehouse: str) -> DataFrame:
     return near_dedup.find_near_copies(_read(spark, warehouse, "documents"))
 
 
+def packed_token_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """All documents as packed rows of 2048 token ids; see :func:`packing.pack_documents`."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_documents(_read(spark, warehouse, "documents"), ranks)
+
+
 def piece_model() -> str:
     """The SentencePiece model in the folder of tokenizers that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -109,3 +122,9 @@ def sentencepiece_round_trip(spark: SparkSession, warehouse: str) -> DataFrame:
     encoded = sentencepiece_codec.encode_documents(docs, piece_model()).drop("text")
     decoded = sentencepiece_codec.decode_documents(encoded, piece_model(), text="decoded")
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
+
+
+def archived_pages(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every page written to WARC archives and read back:
+    ``page_id, payload_bytes, payload_digest, record_type, refers_to``."""
+    return warc.archive_pages(_read(spark, warehouse, "pages"), run_dir(spark, "archives"))

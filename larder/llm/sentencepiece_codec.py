@@ -29,14 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from larder.llm.text_arrays import ranges, text_slices, utf8
+from larder.llm.word_memory import WordMemory
 
 SPACE_MARK = "▁"
 _NORMAL, _BYTE = 1, 6
-_SLICE_BYTES = 6 << 20
-# Different words are indexed together up to this many characters (or one longer word).
-_INDEX_CHARACTERS = 1 << 18
-# An encoder remembers this many words of up to this many bytes from earlier batches.
-_MEMORY_WORDS, _MEMORY_BYTES = 1_000_000, 40
+_SLICE_BYTES = 16 << 20
 _DECODE_ROWS = 1000
 
 
@@ -193,8 +190,7 @@ class Encoder:
         after = codes.copy()  # the end of the range: everything that begins with the piece is below
         after[np.arange(self.depth) >= self.sizes[:, None]] = 0xFFFF
         self.low, self.high = self._keys(codes), self._keys(after)
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = self.encode_words(self._known)
+        self._memory = WordMemory(self.encode_words)
 
     def _keys(self, codes: np.ndarray) -> np.ndarray:
         """Rows of character numbers as byte strings that sort in the same order."""
@@ -275,23 +271,6 @@ class Encoder:
         offsets = np.concatenate(([0], np.cumsum(per_word)))
         return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(tokens, pa.int32()))
 
-    def _words_with_memory(self, words: pa.Array) -> pa.LargeListArray:
-        """As :meth:`encode_words`; words of earlier batches are looked up."""
-        at = pc.index_in(words, self._known)
-        new = words.filter(pc.is_null(at))
-        sizes = np.cumsum(pc.utf8_length(new).to_numpy())
-        cuts = np.flatnonzero(np.diff(sizes // _INDEX_CHARACTERS, prepend=-1)) if len(new) else []
-        parts = [new[a:b] for a, b in zip(cuts, [*cuts[1:], len(new)], strict=True)]
-        ids = pa.concat_arrays([self._known_ids, *map(self.encode_words, parts)])
-        place = pc.fill_null(at, -1).to_numpy().copy()
-        place[place < 0] = len(self._known) + np.arange(len(new))
-        short = pc.less_equal(pc.binary_length(new), _MEMORY_BYTES)
-        if len(self._known) + len(new) <= _MEMORY_WORDS:
-            chosen = pa.concat_arrays([pa.array(np.ones(len(self._known), bool)), short])
-            self._known = pa.concat_arrays([self._known, new.filter(short)])
-            self._known_ids = ids.filter(chosen)
-        return ids.take(pa.array(place))
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of ids, one per text; null and empty texts have none."""
         marked = pc.fill_null(texts, "").cast(pa.large_string())
@@ -301,20 +280,11 @@ class Encoder:
         empty = pc.equal(pc.binary_length(marked), 0)
         nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
         marked = pc.if_else(empty, marked, pc.binary_join_element_wise(space, marked, nothing))
-        data, offsets = utf8(marked)
+        data, _ = utf8(marked)
         blank, feed = data == 0x20, data == 0x0A
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = (blank[1:] & ~blank[:-1]) | feed[1:] | feed[:-1]
-        cut[offsets] = True
-        bounds = np.flatnonzero(cut)
-        words = pa.LargeStringArray.from_buffers(
-            len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))
-        ).dictionary_encode()
-        encoded = self._words_with_memory(words.dictionary).take(words.indices)
-        ends = encoded.offsets.to_numpy()
-        return pa.ListArray.from_arrays(
-            pa.array(ends[np.searchsorted(bounds, offsets)].astype(np.int32)), encoded.values
-        )
+        return self._memory.encode_texts(marked, cut)
 
 
 _encoders: dict[str, Encoder] = {}
