@@ -56,6 +56,19 @@ def duration_minutes_sql(arg: str) -> str:
     return minutes_from_parts_sql(_PART.format(arg=arg, group=1), _PART.format(arg=arg, group=2))
 
 
+def duration_form(text: Column) -> Column:
+    """A duration text's form: prefix, then ``H``, `` M`` or ``HM``; empty if not valid, NULL for NULL."""
+    prefix = F.substring(text, 1, 2)
+    hours = F.regexp_extract(text, DURATION_PATTERN, 1) != ""
+    minutes = F.regexp_extract(text, DURATION_PATTERN, 2) != ""
+    return (
+        F.when(hours & minutes, F.concat(prefix, F.lit("HM")))
+        .when(hours, F.concat(prefix, F.lit("H")))
+        .when(minutes, F.concat(prefix, F.lit(" M")))
+        .when(text.isNotNull(), F.lit(""))
+    )
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -41,6 +41,11 @@ STRICT_JSON_OPTIONS = {
 
 _WRAP_KEY = "k"
 
+# A number after a colon: only such lines can have a number as a field's value.
+_HAS_NUMBER = r":\s*-?[0-9]"
+# Everything up to the next number outside strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def blank_line(line: Column) -> Column:
     """Empty or only white space (space, tab, line feed, CR, form feed, VT)."""
@@ -56,7 +61,7 @@ def parse_object(line: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     """Return ``(well_formed, record)`` for a text line.
 
     ``record`` is a struct of ``fields`` as strings: a JSON string's decoded
-    text, a number's text, nested objects or arrays as JSON text, NULL when a
+    text, a number's text as written, nested objects or arrays as JSON text, NULL when a
     field is absent or null. Field names match exactly; other fields are
     ignored. ``record`` is NULL when the line is not well formed.
     """
@@ -77,17 +82,32 @@ def parse_object(line: Column, fields: Sequence[str]) -> tuple[Column, Column]:
         & wrapped[_WRAP_KEY].isNotNull()
         & F.coalesce(one_element, F.lit(False))
     )
-    record = F.when(well_formed, wrapped[_WRAP_KEY])
+    # Spark rewrites numbers (1.50 as 1.5), so lines that have one are parsed again
+    # with their numbers quoted, which keeps each number's own text.
+    quoted = F.from_json(F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"'), string_struct(fields), STRICT_JSON_OPTIONS)
+    both = F.array(F.struct(wrapped[_WRAP_KEY].alias("plain"), quoted.alias("written")))
+    exact = F.transform(
+        both,
+        lambda b: F.struct(
+            *(
+                F.when(b["plain"][name].rlike("^-?[0-9]"), b["written"][name])
+                .otherwise(b["plain"][name])
+                .alias(name)
+                for name in fields
+            )
+        ),
+    )
+    record = F.when(
+        well_formed,
+        F.when(line.rlike(_HAS_NUMBER), F.get(exact, F.lit(0))).otherwise(wrapped[_WRAP_KEY]),
+    )
     return well_formed, record
 
 
 def json_string_field(line: Column, field: str) -> Column:
     """True when the top-level ``field`` of a well-formed object line is a JSON string.
 
-    Uses Spark's VARIANT parse, which keeps the JSON type of each value. That
-    parse rejects repeated keys; for such a line the check gives True and
-    leaves the decision to the text of the parsed record (the last value).
+    Only that field is read, as a VARIANT, which keeps its JSON type.
     """
-    doc = F.call_function("try_parse_json", line)
-    kind = F.call_function("schema_of_variant", F.call_function("variant_get", doc, F.lit(f"$.{field}")))
-    return F.when(doc.isNull(), F.lit(True)).otherwise(F.coalesce(kind == "STRING", F.lit(False)))
+    value = F.from_json(line, f"`{field}` variant")[field]
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))

@@ -40,7 +40,6 @@ ERROR_CODES = (
 SECTIONS = ("extract", "transform", "load")
 THRESHOLD_KEYS = ("easy_threshold", "medium_threshold", "hard_threshold")
 DEFAULT_TERM = "beef"
-DEFAULT_THRESHOLD_VALUES = {"easy_threshold": 30, "medium_threshold": 60, "hard_threshold": 60}
 
 
 def _get(doc: Column, path: str) -> Column:

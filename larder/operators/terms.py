@@ -22,6 +22,7 @@ task and payload value, not one row per recipe.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -30,6 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from larder.sources.workspace import RunTables
+
 MAX_TERMS_PER_PASS = 50_000
 # Bound on the characters of one pass's terms, which sizes the broadcast and
 # each worker's automaton (tens of bytes per character).
@@ -73,63 +76,65 @@ def _match_batches(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         machines = [_automaton(b) for b in broadcasts]
         for batch in batches:
-            searches: list[int] = []
-            term_idx: list[int] = []
-            rows: list[int] = []
-            for search, (text_col, (automaton, empty)) in enumerate(zip(text_cols, machines)):
-                for row, text in enumerate(batch[text_col].tolist()):
+            # Payload values are compared by their number, which keeps NULLs equal.
+            groups = batch.groupby(list(payload), dropna=False, sort=False) if payload else None
+            numbers = groups.ngroup().tolist() if payload else [0] * len(batch)
+            counts: Counter[tuple[int, int, int]] = Counter()
+            for search, (text_col, (automaton, empty)) in enumerate(
+                zip(text_cols, machines, strict=True)
+            ):
+                for number, text in zip(numbers, batch[text_col].tolist(), strict=True):
                     if text is None:
                         continue
                     found = set(empty)
                     if automaton is not None:
                         found.update(value for _, value in automaton.iter(text))
-                    term_idx.extend(found)
-                    rows.extend([row] * len(found))
-                    searches.extend([search] * len(found))
-            if not rows:
+                    counts.update((search, index, number) for index in found)
+            if not counts:
                 continue
-            matched = batch.iloc[rows][list(payload)].reset_index(drop=True)
-            matched["search"] = [search_ids[s] for s in searches]
-            matched["term"] = [broadcasts[s].value[i] for s, i in zip(searches, term_idx)]
-            yield (
-                matched.groupby(["search", "term", *payload], dropna=False, sort=False)
-                .size()
-                .reset_index(name="n")
-            )
+            first_rows: dict[int, int] = {}
+            for row, number in enumerate(numbers):
+                first_rows.setdefault(number, row)
+            keys = list(counts)
+            matched = batch.iloc[[first_rows[n] for _, _, n in keys]][list(payload)].reset_index(drop=True)
+            matched.insert(0, "search", [search_ids[search] for search, _, _ in keys])
+            matched.insert(1, "term", [broadcasts[search].value[i] for search, i, _ in keys])
+            matched["n"] = list(counts.values())
+            yield matched
 
     return run
 
 
-def _term_chunks(terms: DataFrame, max_terms_per_pass: int) -> list[list[str]]:
-    """Distinct non-NULL terms in hash chunks of bounded count and total length.
-
-    One job measures the term list (count and total characters); when it is
-    within both bounds it is collected as a single chunk. Otherwise terms are
-    split by hash, chunk sizes are measured on the cluster, and only bounded
-    chunks are collected; if hashing leaves a chunk too large the number of
-    chunks is doubled and the terms split again, so every term is kept.
-    """
-    distinct_terms = terms.select("term").filter(F.col("term").isNotNull()).distinct()
-    sized = distinct_terms.withColumn("_chars", F.length("term"))
+def _split(sized: DataFrame, max_terms: int) -> list[DataFrame]:
+    """Hash parts of ``sized`` within both bounds; a single term always fits."""
     n_terms, n_chars = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("_chars"), F.lit(0))).first()
     if n_terms == 0:
         return []
-    n_chunks = max(-(-n_terms // max_terms_per_pass), -(-n_chars // MAX_TERM_CHARS_PER_PASS))
-    while n_chunks > 1:
-        chunked = sized.withColumn("_chunk", F.pmod(F.xxhash64("term"), F.lit(n_chunks)))
-        largest = (
-            chunked.groupBy("_chunk")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("_chars").alias("chars"))
-            .agg(F.max("n"), F.max("chars"))
-            .first()
-        )
-        if largest[0] <= max_terms_per_pass and largest[1] <= MAX_TERM_CHARS_PER_PASS:
-            return [
-                [row.term for row in chunked.filter(F.col("_chunk") == c).select("term").collect()]
-                for c in range(n_chunks)
-            ]
-        n_chunks *= 2
-    return [[row.term for row in distinct_terms.collect()]]
+    fits = (F.col("n") == 1) | (
+        (F.col("n") <= max_terms) & (F.col("chars") <= MAX_TERM_CHARS_PER_PASS)
+    )
+    parts = max(-(-n_terms // max_terms), min(n_terms, -(-n_chars // MAX_TERM_CHARS_PER_PASS)))
+    while True:
+        numbered = sized.withColumn("_part", F.pmod(F.xxhash64("term"), F.lit(parts)))
+        sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.sum("_chars").alias("chars"))
+        if parts == 1 or sizes.filter(~fits).isEmpty():
+            return [numbered.filter(F.col("_part") == part) for part in range(parts)]
+        parts *= 2
+
+
+def _term_chunks(terms: DataFrame, max_terms_per_pass: int) -> list[DataFrame]:
+    """Distinct non-NULL terms in parts of bounded count and total length, not yet collected.
+
+    A term longer than the bound makes a part of its own.
+    """
+    sized = (
+        terms.select("term")
+        .filter(F.col("term").isNotNull())
+        .distinct()
+        .withColumn("_chars", F.length("term"))
+    )
+    long = F.col("_chars") > MAX_TERM_CHARS_PER_PASS
+    return _split(sized.filter(~long), max_terms_per_pass) + _split(sized.filter(long), 1)
 
 
 def match_searches(
@@ -146,6 +151,9 @@ def match_searches(
     every non-NULL text; NULL texts and NULL terms match nothing. Returns
     ``(search, term, *payload, n)``, ``search`` being the index in
     ``searches``, with one row per combination that occurs.
+
+    One chunk of each search is collected and broadcast at a time. With more
+    than one pass, each pass's counts are stored before the next chunk is read.
     """
     spark = texts.sparkSession
     payload = list(payload)
@@ -154,23 +162,29 @@ def match_searches(
         + [texts.schema[p] for p in payload]
         + [StructField("n", LongType(), False)]
     )
-    chunk_lists = [_term_chunks(terms, max_terms_per_pass) for _, terms in searches]
+    chunks = [_term_chunks(terms, max_terms_per_pass) for _, terms in searches]
     # Searches without terms are left out, so their text never reaches Python.
-    active = [i for i, chunks in enumerate(chunk_lists) if chunks]
+    active = [i for i, own in enumerate(chunks) if own]
     if not active:
         return spark.createDataFrame([], schema)
     text_cols = [searches[i][0] for i in active]
     source = texts.select(*dict.fromkeys(text_cols), *payload)
-    n_passes = max(len(chunk_lists[i]) for i in active)
-    passes = []
+    n_passes = max(len(chunks[i]) for i in active)
+    stored = RunTables(spark, "term-matches") if n_passes > 1 else None
+    union = None
     for p in range(n_passes):
-        lists = [chunk_lists[i][p] if p < len(chunk_lists[i]) else [] for i in active]
-        broadcasts = [spark.sparkContext.broadcast(terms) for terms in lists]
-        run = _match_batches(active, broadcasts, text_cols, payload)
-        passes.append(source.mapInPandas(run, schema))
-    union = passes[0]
-    for other in passes[1:]:
-        union = union.unionByName(other)
+        broadcasts = [
+            spark.sparkContext.broadcast(
+                [row.term for row in chunks[i][p].select("term").collect()] if p < len(chunks[i]) else []
+            )
+            for i in active
+        ]
+        counts = source.mapInPandas(_match_batches(active, broadcasts, text_cols, payload), schema)
+        if stored is not None:
+            counts = stored.save(counts.groupBy("search", "term", *payload).agg(F.sum("n").alias("n")))
+            for shared in broadcasts:
+                shared.destroy()
+        union = counts if union is None else union.unionByName(counts)
     return union.groupBy("search", "term", *payload).agg(F.sum("n").alias("n"))
 
 

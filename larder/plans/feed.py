@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from larder.functions import json_types
 from larder.functions.dates import utc_date
 from larder.functions.difficulty import exact_sum, rounded_mean
+from larder.functions.durations import duration_form
 from larder.functions.json_lines import blank_line, parse_object
 from larder.functions.text import contains_ignoring_case
 from larder.operators.recipes import classify
 from larder.sources.feed import LINE_KEY, distinct_copies, distinct_lines, json_scan, parse_lines
+from larder.sources.shipping import ship_library
 from larder.sources.tables import RECIPE_FIELDS, REPORT_FIELDS, read_feed
 from larder.sources.workspace import run_dir
 
@@ -77,7 +80,11 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Split the feed into loaded recipes and quarantine; return the quarantine."""
+    """Split the feed into loaded recipes and quarantine; return the quarantine.
+
+    The result reads the written tables; once it is no longer needed,
+    :func:`larder.sources.workspace.remove_run_folders` removes them.
+    """
     target = load_feed(read_feed(spark, warehouse), run_dir(spark, "feed-load"))
     return read_quarantine(spark, target)
 
@@ -104,7 +111,7 @@ def late_files(spark: SparkSession, warehouse: str) -> DataFrame:
     )
     dated = files.select(
         "file_name",
-        F.try_to_date(F.split("file_name", "/").getItem(1), "yyyy-MM-dd").alias(
+        F.try_to_date(F.get(F.split("file_name", "/"), F.lit(1)), "yyyy-MM-dd").alias(
             "path_date"
         ),
         utc_date("arrived_at").alias("arrival_date"),
@@ -119,37 +126,34 @@ def late_files(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame, target: str) -> DataFrame:
-    """Fields and types that a schema-less JSON read infers from the lines.
+def infer_schema(lines: DataFrame) -> DataFrame:
+    """``field, type`` of every top-level field in the well-formed lines (column ``line``).
 
-    The well-formed lines of ``lines`` (column ``line``) are written as JSON
-    Lines text to ``target`` and read back with Spark's own (distributed)
-    schema inference. Only the schema, one row per top-level field, reaches
-    the driver. ``_corrupt_record`` is added when some non-blank line is
-    malformed, as a permissive read would. Repeated lines cannot change an
-    inferred schema, so no dedup (and no shuffle) is needed.
+    Each task merges the types of its lines and passes on one row per field;
+    see :mod:`larder.functions.json_types` for the rules. ``_corrupt_record`` is
+    added when some non-blank line is malformed, as a permissive read would.
+    Repeated lines cannot change a schema, so no dedup is needed.
     """
-    spark = lines.sparkSession
     line = F.col("line")
     well_formed, _ = parse_object(line, ("name",))
     checked = lines.filter(~blank_line(line)).select(line, well_formed.alias("ok"))
-    checked.filter("ok").select("line").write.option("lineSep", "\n").option(
-        "compression", "gzip"
-    ).text(target)
-    # With no well-formed line the folder holds only empty files and the
-    # inferred schema has no fields.
-    inferred = spark.read.option("lineSep", "\n").json(target).schema
-    fields = [(f.name, f.dataType.simpleString()) for f in inferred.fields]
-    result = spark.createDataFrame(fields, "field string, type string")
+    fields = (
+        checked.filter("ok")
+        .select("line")
+        .mapInPandas(json_types.fields_of_lines, "field string, type string")
+        .groupBy("field")
+        .applyInPandas(json_types.merge_field, "field string, type string")
+    )
     corrupt = checked.filter(~F.col("ok")).limit(1).select(
         F.lit("_corrupt_record").alias("field"), F.lit("string").alias("type")
     )
-    return result.filter(F.col("field") != "_corrupt_record").unionByName(corrupt)
+    return fields.filter(F.col("field") != "_corrupt_record").unionByName(corrupt)
 
 
 def inferred_feed_schema(spark: SparkSession, warehouse: str) -> DataFrame:
     """Schema inferred from the stored feed's well-formed lines; see :func:`infer_schema`."""
-    return infer_schema(read_feed(spark, warehouse).select("line"), run_dir(spark, "feed-schema"))
+    ship_library(spark)
+    return infer_schema(read_feed(spark, warehouse).select("line"))
 
 
 def feed_load_summary(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -204,6 +208,39 @@ def beef_report_by_arrival_day(spark: SparkSession, warehouse: str) -> DataFrame
     )
 
 
+def duration_format_mix(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How durations were written per UTC arrival day of the feed, as shares of all durations.
+
+    Returns ``arrival_date, n_durations, pt_share, ct_share, hour_share,
+    minute_share, hour_minute_share, other_share``. Each line is reduced to one
+    form per duration before the dedup, so no text is shuffled.
+    """
+    feed = read_feed(spark, warehouse)
+    _, record = parse_object(F.col("line"), ("cookTime", "prepTime"))
+    forms = feed.select(*LINE_KEY, "arrived_at", record.alias("record")).select(
+        *LINE_KEY,
+        utc_date("arrived_at").alias("arrival_date"),
+        *(duration_form(F.col("record")[name]).alias(name) for name in ("cookTime", "prepTime")),
+    )
+    durations = distinct_lines(forms).select(
+        "arrival_date", F.explode(F.array("cookTime", "prepTime")).alias("form")
+    )
+    n = F.count("form")
+
+    def share(pattern: str) -> Column:
+        return F.try_divide(F.count_if(F.col("form").rlike(pattern)).cast("double"), n)
+
+    return durations.groupBy("arrival_date").agg(
+        n.alias("n_durations"),
+        share("^PT").alias("pt_share"),
+        share("^CT").alias("ct_share"),
+        share("H$").alias("hour_share"),
+        share("T M$").alias("minute_share"),
+        share("HM$").alias("hour_minute_share"),
+        share("^$").alias("other_share"),
+    )
+
+
 # The same results stated in SQL (DuckDB dialect), tables as views under their names.
 
 REPEATED_DELIVERIES_SQL = """

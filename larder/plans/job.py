@@ -18,8 +18,6 @@ that stopped part way is simply run again.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +35,20 @@ REPORT_COLUMNS = ("difficulty", "avg_total_cooking_time")
 REPORT_SCHEMA = "difficulty STRING, avg_total_cooking_time DECIMAL(38,2)"
 
 
-def _normalised(path: str) -> str:
-    return posixpath.normpath(path.replace("file://", "").replace("file:", "")).rstrip("/")
+def _locations(spark: SparkSession, path: str) -> list[str]:
+    """The full paths that ``path`` stands for, with their file system, patterns expanded."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = store.globStatus(hadoop_path) or []
+    return [store.makeQualified(hadoop_path).toString(), *(status.getPath().toString() for status in found)]
 
 
-def _check_paths(settings: JobSettings) -> None:
-    source, target = _normalised(settings.uri), _normalised(settings.load_path)
-    if source == target or source.startswith(target + "/") or target.startswith(source + "/"):
-        raise ValueError("load_path must not overlap the input uri: output replaces its folder")
+def _check_paths(spark: SparkSession, settings: JobSettings) -> None:
+    for target in _locations(spark, settings.load_path):
+        for source in _locations(spark, settings.uri):
+            inner, outer = sorted((source.rstrip("/") + "/", target.rstrip("/") + "/"), key=len, reverse=True)
+            if inner.startswith(outer):
+                raise ValueError("load_path must not overlap the input uri: output replaces its folder")
 
 
 def transform(spark: SparkSession, recipes: DataFrame, settings: JobSettings) -> DataFrame:
@@ -66,7 +70,7 @@ def run_job(spark: SparkSession, settings: JobSettings | str) -> str:
     """Run the job end to end and return the folder the CSV report was written to."""
     if isinstance(settings, str):
         settings = parse_settings(settings)
-    _check_paths(settings)
+    _check_paths(spark, settings)
     recipes = read_json_lines(spark, settings.uri, fields=REPORT_FIELDS)
     write_csv(transform(spark, recipes, settings), settings.load_path, single_file=True)
     return settings.load_path

@@ -10,6 +10,7 @@ aggregate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.durations import register_functions
 from larder.operators import aggregates
@@ -21,7 +22,7 @@ from larder.operators.recipes import (
     row_count,
     with_duration_minutes,
 )
-from larder.sources.tables import RECIPE_SCHEMA, read_recipes
+from larder.sources.tables import RECIPE_FIELDS, RECIPE_SCHEMA, read_recipes
 
 
 def beef_recipes_classified(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -121,6 +122,29 @@ def duration_failures(spark: SparkSession, warehouse: str) -> DataFrame:
     return aggregates.duration_parse_failures(read_recipes(spark, warehouse))
 
 
+def repeated_recipes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Recipes equal in all nine fields to one with a lower id: ``recipe_id, first_recipe_id``.
+
+    Recipes are compared by a SHA-256 digest of their fields, each with its
+    length in front and NULL apart from empty, so only digests are shuffled.
+    """
+    fields = [
+        F.coalesce(F.concat(F.length(name).cast("string"), F.lit(":"), name), F.lit("-"))
+        for name in RECIPE_FIELDS
+    ]
+    keyed = read_recipes(spark, warehouse).select(
+        "recipe_id", F.sha2(F.concat(*fields), 256).alias("digest")
+    )
+    first = keyed.groupBy("digest").agg(
+        F.min("recipe_id").alias("first_recipe_id"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        keyed.join(first.filter("n > 1"), "digest")
+        .filter("recipe_id != first_recipe_id")
+        .select("recipe_id", "first_recipe_id")
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB dialect), tables as views under their names.
 #
@@ -273,6 +297,14 @@ _RECIPE_COLUMNS = (
     "datePublished, prepTime, description"
 )
 
+REPEATED_RECIPES_SQL = """
+SELECT recipe_id, first_recipe_id FROM (
+  SELECT recipe_id, min(recipe_id) OVER (
+    PARTITION BY name, ingredients, url, image, cookTime, recipeYield, datePublished, prepTime, description
+  ) AS first_recipe_id FROM recipes
+) r WHERE recipe_id <> first_recipe_id
+"""
+
 NORMALIZED_RECIPES_SQL = f"""
 SELECT {_RECIPE_COLUMNS.format(ingredients=full_lower_sql('ingredients'))} FROM recipes
 """

@@ -37,16 +37,18 @@ def recipe_totals(recipes: DataFrame) -> DataFrame:
     )
 
 
-def _grouped_report(hist: DataFrame, keys: list[str]) -> DataFrame:
-    """From rows (keys, difficulty, total_time, n) to the rounded report."""
+def _grouped_report(hist: DataFrame, keys: list[str], counted: bool = False) -> DataFrame:
+    """From rows (keys, difficulty, total_time, n) to the rounded report, with ``n_recipes`` if asked."""
     weighted = F.col("total_time").cast("decimal(38,0)") * F.col("n")
     totals = hist.groupBy(*keys, "difficulty").agg(
+        F.sum("n").alias("n_recipes"),
         F.sum(weighted).alias("sum_total"),
         F.sum(F.when(F.col("total_time").isNotNull(), F.col("n")).otherwise(0)).alias("n_total"),
     )
     return totals.select(
         *keys,
         "difficulty",
+        *(["n_recipes"] if counted else []),
         rounded_mean(F.col("sum_total"), F.col("n_total")).alias("avg_total_cooking_time"),
     )
 
@@ -77,6 +79,26 @@ def term_report(recipes: DataFrame, terms: DataFrame) -> DataFrame:
     return _grouped_report(joined, ["term_id", "term"])
 
 
+def term_report_by_clean_flag(recipes: DataFrame, terms: DataFrame) -> DataFrame:
+    """The difficulty report of every non-NULL term, ignoring case (``clean``) and as stored."""
+    keyed = terms.filter(F.col("term").isNotNull()).select(
+        "term_id", "term", F.explode(F.array(F.lit(True), F.lit(False))).alias("clean")
+    )
+    pattern = F.when(F.col("clean"), lower_text("term")).otherwise(F.col("term"))
+    keyed = keyed.withColumn("pattern", pattern)
+    searches = [
+        (text, keyed.filter(F.col("clean") == clean).select(F.col("pattern").alias("term")))
+        for clean, text in ((True, "text_lower"), (False, "text_raw"))
+    ]
+    hist = match_searches(recipe_totals(recipes), searches, ["total_time"]).select(
+        (F.col("search") == 0).alias("clean"), F.col("term").alias("pattern"), "total_time", "n"
+    )
+    joined = keyed.join(hist, ["clean", "pattern"]).withColumn(
+        "difficulty", difficulty(F.col("total_time"))
+    )
+    return _grouped_report(joined, ["term_id", "term", "clean"], counted=True)
+
+
 def settings_report(recipes: DataFrame, settings: DataFrame) -> DataFrame:
     """Difficulty report for each valid settings document, each run on its own terms.
 
@@ -115,6 +137,14 @@ def ingredient_term_report(spark: SparkSession, warehouse: str) -> DataFrame:
     return term_report(read_recipes(spark, warehouse), read_table(spark, warehouse, "search_terms"))
 
 
+def ingredient_term_report_by_clean_flag(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per term, with and without case: ``term_id, term, clean, difficulty, n_recipes,
+    avg_total_cooking_time``, to see which searches depend on the clean setting."""
+    return term_report_by_clean_flag(
+        read_recipes(spark, warehouse), read_table(spark, warehouse, "search_terms")
+    )
+
+
 # The same results stated in SQL (DuckDB dialect), tables as views under their names.
 
 TERM_COUNTS_SQL = f"""

@@ -6,8 +6,7 @@ step (parsing, filtering, projecting) gives identical results for them, so
 the jobs here parse and narrow each line first and only then keep one row
 per key. The dedup shuffle then carries parsed fields or a few flags instead
 of the raw line text, and a hot file still spreads over many tasks because
-its line numbers differ; partial aggregation removes local copies before the
-shuffle.
+its line numbers differ.
 """
 
 from __future__ import annotations
@@ -79,8 +78,3 @@ def quarantine(feed: DataFrame) -> DataFrame:
     well_formed, _ = parse_object(line, ("name",))
     bad = feed.filter(~blank_line(line) & ~well_formed)
     return distinct_copies(bad.select(*LINE_KEY, "arrived_at", "line"))
-
-
-def well_formed_recipes(feed: DataFrame) -> DataFrame:
-    """Recipes from well-formed lines only (the load side of the quarantine)."""
-    return json_scan(feed).filter(~F.col("malformed")).drop("malformed")

@@ -50,6 +50,12 @@ def _delete(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Remove one folder that :func:`run_dir` named in this process."""
+    _made.remove(path)
+    _delete(spark, path)
+
+
 def remove_run_folders(spark: SparkSession) -> None:
     """Remove every run folder that this process made and has not removed yet.
 

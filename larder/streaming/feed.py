@@ -9,23 +9,25 @@ line)`` rows in a landing folder. Each job:
   in the same or a later trigger, adds nothing the second time;
 * keeps a small running aggregate in state (one row per difficulty, or per
   arrival day), written in complete mode;
-* writes each trigger's full result with ``foreachBatch`` as an overwrite of
-  the output folder, so replaying a batch after a failure is idempotent;
+* writes each trigger's full result with ``foreachBatch`` to a folder named
+  for the batch, so replaying a batch after a failure is idempotent, and a
+  reader gets the newest complete result even while the next is written;
 * records progress in a checkpoint folder, so a stopped job resumes from the
   last committed batch without losing or recounting lines.
 
 There is no event-time watermark: rows are not stored in arrival order and
 late rows must still count, so the seen-keys state is kept for the life of
-the stream (use the RocksDB state store provider for large feeds). The
+the stream. It is kept by RocksDB, on disk rather than in executor memory. The
 aggregate state itself stays a handful of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.functions.difficulty import DEFAULT_THRESHOLDS, Thresholds, exact_sum, rounded_mean
 from larder.functions.dates import utc_date
@@ -48,8 +50,13 @@ def read_feed_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     recursive: bool = True,
+    max_bytes_per_trigger: int = 100 << 30,
 ) -> DataFrame:
-    """The landing folder (and, with ``recursive``, its subfolders) as a stream of feed rows."""
+    """The landing folder (and, with ``recursive``, its subfolders) as a stream of feed rows.
+
+    A backlog is read in batches of at most ``max_bytes_per_trigger`` or, if it
+    is given, ``max_files_per_trigger``, so a stop loses one batch's work.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
@@ -57,6 +64,8 @@ def read_feed_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -112,13 +121,35 @@ def quality_state(feed: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
     )
 
 
-def _overwrite(output: str, finish):
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _write_batches(output: str, finish: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(output)
+        # One small file; repartition leaves the state's tasks in parallel.
+        target = f"{output}/batch={batch_id:012d}"
+        finish(batch).repartition(1).write.mode("overwrite").parquet(target)
 
     return write
 
 
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, available_now: bool, processing_time: str | None
+) -> StreamingQuery:
+    """Start the query with RocksDB state; a query keeps the store that it was started with."""
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "1 minute")
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def _report_rows(state: DataFrame) -> DataFrame:
     return state.select(
         "difficulty",
@@ -140,12 +171,9 @@ def start_report(
         report_state(feed, term, thresholds)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite(output, _report_rows))
+        .foreachBatch(_write_batches(output, _report_rows))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute"
-    )
-    return writer.start()
+    return _start(feed.sparkSession, writer, available_now, processing_time)
 
 
 def start_quality(
@@ -161,22 +189,17 @@ def start_quality(
         quality_state(feed, term)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite(output, lambda state: state))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute"
+        .foreachBatch(_write_batches(output, lambda state: state))
     )
-    return writer.start()
+    return _start(feed.sparkSession, writer, available_now, processing_time)
 
 
 def read_output(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The stream's current result; empty until its first batch has been written."""
-    try:
-        return spark.read.schema(schema).parquet(output)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    """The stream's newest complete result; empty until its first batch has been written."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/batch=*/_SUCCESS")
+    store = done.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = sorted(status.getPath().getParent().toString() for status in store.globStatus(done) or [])
+    return spark.read.schema(schema).parquet(found[-1]) if found else spark.createDataFrame([], schema)
 
 
 def streaming_beef_report(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -23,6 +23,7 @@ CASES = [
     (reports.duration_failures, reports.DURATION_FAILURES_SQL),
     (reports.recipes_lower_cased, reports.NORMALIZED_RECIPES_SQL),
     (reports.beef_recipes, reports.BEEF_RECIPES_SQL),
+    (reports.repeated_recipes, reports.REPEATED_RECIPES_SQL),
     (feed.repeated_deliveries, feed.REPEATED_DELIVERIES_SQL),
     (feed.late_files, feed.LATE_FILES_SQL),
     (job.beef_report_csv, job.REPORT_CSV_TEXT_SQL),

@@ -138,3 +138,33 @@ def test_plain_json_reader_infers_or_takes_schema(spark, scratch):
     assert set(inferred.columns) == {"name", "ingredients", "cookTime", "prepTime"}
     fixed = read_json_records(spark, src, "name STRING, ingredients STRING")
     assert [r.name for r in fixed.orderBy("name").collect()] == ["A", "B"]
+
+
+def test_overlapping_paths_are_refused_before_anything_is_written(spark, scratch, monkeypatch):
+    source = os.path.join(scratch, "data", "in")
+    os.makedirs(source)
+    with open(os.path.join(source, "a.jsonl"), "w") as out:
+        out.write("{}")
+    monkeypatch.chdir(scratch)
+    settings = {"extract": {"clean": True}, "transform": {"ingredient": "beef"}}
+    for uri, target in [
+        (f"file://{source}", source),
+        (f"{scratch}/data/*/a.jsonl", source),
+        (source, f"file:{scratch}/data"),
+    ]:
+        document = settings | {"extract": {"uri": uri, "clean": True}, "load": {"load_path": target}}
+        with pytest.raises(ValueError, match="overlap"):
+            run_job(spark, json.dumps(document))
+        assert os.listdir(source) == ["a.jsonl"]
+
+
+def test_run_folders_can_be_removed(spark):
+    from larder.sources.workspace import RunTables, remove_run_folders, run_dir
+
+    folder = run_dir(spark, "removable")
+    spark.range(3).write.parquet(folder)
+    tables = RunTables(spark, "removable")
+    stored = tables.save(spark.range(2))
+    assert stored.count() == 2
+    remove_run_folders(spark)
+    assert not os.path.exists(folder.removeprefix("file:"))

@@ -117,7 +117,7 @@ def test_schema_inference_rules(spark, scratch):
         '{"a": 3} trailing',
     ]
     df = spark.createDataFrame([(line,) for line in lines], "line string")
-    got = {r.field: r.type for r in infer_schema(df, scratch + "/schema").collect()}
+    got = {r.field: r.type for r in infer_schema(df).collect()}
     assert got == {
         "a": "bigint",
         "b": "double",
@@ -135,10 +135,10 @@ def test_schema_inference_without_well_formed_lines(spark, scratch):
     from larder.plans.feed import infer_schema
 
     df = spark.createDataFrame([("not json",), ("",)], "line string")
-    got = [tuple(r) for r in infer_schema(df, scratch + "/schema").collect()]
+    got = [tuple(r) for r in infer_schema(df).collect()]
     assert got == [("_corrupt_record", "string")]
     empty = spark.createDataFrame([], "line string")
-    assert infer_schema(empty, scratch + "/schema2").count() == 0
+    assert infer_schema(empty).count() == 0
 
 
 def _strict_object(text):
@@ -194,10 +194,32 @@ def test_strict_check_agrees_with_python(spark, cases):
     assert got == [_strict_object(t) for t in texts]
 
 
-def test_well_formed_recipes_keep_only_objects(spark):
-    from larder.sources.feed import well_formed_recipes
+def scanned(spark, line):
+    feed = spark.createDataFrame([("f", 1, line)], "file_name string, line_no bigint, line string")
+    return json_scan(feed).first()
 
-    feed = spark.createDataFrame(feed_rows(LINES), FEED_SCHEMA)
-    got = {r.line_no for r in well_formed_recipes(feed).collect()}
-    assert got == {i for i, (_, m) in enumerate(LINES, start=1) if m is False}
-    assert "malformed" not in well_formed_recipes(feed).columns
+
+@pytest.mark.parametrize("number", ["1.50", "1e2", "-0", "12345678901234567890123", "7"])
+def test_numbers_keep_their_text(spark, number):
+    # Made-up line with a number where text is usual, and digits inside other values.
+    row = scanned(spark, '{"name": "4: 1.50 \\" 2.0", "recipeYield": %s, "url": {"a": [1, 2.50]}}' % number)
+    assert row.recipeYield == number
+    assert row.name == '4: 1.50 " 2.0'
+
+
+def test_schema_keeps_exact_names_and_odd_types(spark):
+    from larder.plans.feed import infer_schema
+
+    lines = [
+        '{"name": 1, "Name": 1.0, "e": {}, "l": [{}], "big": 123456789012345678901234567890}',
+        '{"name": 2, "e": {}, "twice": 1, "twice": "x", "l": [{"b": null, "a": true}]}',
+    ]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.field: r.type for r in infer_schema(df).collect()} == {
+        "name": "bigint",
+        "Name": "double",
+        "e": "struct<>",
+        "l": "array<struct<a:boolean,b:string>>",
+        "big": "bigint",
+        "twice": "string",
+    }

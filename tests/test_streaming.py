@@ -116,3 +116,21 @@ def test_quality_counts_only_string_ingredients(spark, scratch):
     start_quality(feed, f"{scratch}/ck", f"{scratch}/out").awaitTermination()
     got = [tuple(r)[1:] for r in read_output(spark, f"{scratch}/out", QUALITY_SCHEMA).collect()]
     assert got == [(4, 0, 0, 2)]
+
+
+def test_reader_sees_the_last_complete_report(spark, scratch):
+    land(spark, f"{scratch}/landing", "1", BATCH_1)
+    assert run_report(spark, f"{scratch}/landing", scratch) == {"easy": Decimal("15.00")}
+    # A later batch that is still being written has no success marker yet.
+    os.makedirs(f"{scratch}/out/batch=000000000099")
+    got = [tuple(r) for r in read_output(spark, f"{scratch}/out", REPORT_SCHEMA).collect()]
+    assert got == [("easy", Decimal("15.00"))]
+
+
+def test_repeated_key_elsewhere_does_not_make_an_object_text(spark, scratch):
+    # Made-up line: ingredients is an object, and another key is repeated.
+    rows = [("f/2026-03-01/a", 1, DAY1, '{"ingredients": {"m": "beef"}, "x": 1, "x": 2}')]
+    land(spark, f"{scratch}/landing", "1", rows)
+    feed = read_feed_stream(spark, f"{scratch}/landing")
+    start_quality(feed, f"{scratch}/ck", f"{scratch}/out").awaitTermination()
+    assert read_output(spark, f"{scratch}/out", QUALITY_SCHEMA).first().n_beef == 0

@@ -142,3 +142,26 @@ def test_matcher_against_brute_force_on_random_text(spark, texts, terms, per_pas
             if term in text:
                 expected[(term, i % 2)] = expected.get((term, i % 2), 0) + 1
     assert got == expected
+
+
+def test_term_longer_than_the_bound_is_matched(spark, monkeypatch):
+    import larder.operators.terms as terms_module
+
+    monkeypatch.setattr(terms_module, "MAX_TERM_CHARS_PER_PASS", 5)
+    texts = spark.createDataFrame([("abcdefgh beef",), ("beef",)], "text string")
+    terms = spark.createDataFrame([("abcdefgh",), ("beef",), ("fgh beef",)], "term string")
+    got = {r.term: r.n for r in match_terms(texts, terms, "text").collect()}
+    assert got == {"abcdefgh": 1, "beef": 2, "fgh beef": 1}
+
+
+def test_report_by_clean_flag(spark):
+    from larder.plans.terms import term_report_by_clean_flag
+
+    terms = spark.createDataFrame([(1, "Beef"), (2, None)], "term_id bigint, term string")
+    rows = term_report_by_clean_flag(recipes(spark), terms).collect()
+    per_flag = {flag: sum(r.n_recipes for r in rows if r.clean == flag) for flag in (True, False)}
+    texts = [r.ingredients for r in recipes(spark).collect() if r.ingredients is not None]
+    assert per_flag == {
+        True: sum("beef" in t.lower() for t in texts),
+        False: sum("Beef" in t for t in texts),
+    }
