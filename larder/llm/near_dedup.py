@@ -7,15 +7,18 @@
    form one class and go on as one.
 2. Bands of registers are hashed; classes that share a band are candidates.
    In each band group one class leads: the one with most partners overall,
-   which is the original of many copies rather than one of them. Others are
-   compared with their most similar leader, so a group of any size costs one
+   which is the original of many copies rather than one of them. Every class is
+   compared with one leader on the full sets, so a group of any size costs one
    comparison per member and not all pairs.
-3. The similarity of candidates is estimated jointly from both sketches by
-   maximum likelihood; those near the threshold or above it are confirmed on
+3. That comparison also tells which members of different components can still
+   be linked. Two sets with the same leader share no more than what both share
+   with it and what both have besides; so either they have a shingle in common
+   that the leader lacks, which a join on those few shingles finds, or the part
+   that each shares with the leader must be enough alone. Members of one band
+   group with different leaders are candidates too.
+4. The similarity of these candidates is estimated jointly from both sketches
+   by maximum likelihood; those near the threshold or above it are confirmed on
    the full sets.
-4. Members of a band group that are still in different components are then
-   compared with each other in the same way, so the short cut in step 2 loses
-   no link.
 5. Confirmed links are joined into components.
 """
 
@@ -25,7 +28,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.bloom import FILTER_WORDS, build_filters, may_contain
@@ -152,8 +155,8 @@ def _digest_hashes(array: pa.Array) -> np.ndarray:
     return np.frombuffer(utf8(array)[0], np.uint64)[::2]
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """The pairs that are similar enough on their full sets, as ``a, b``.
+def _compared(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """Pairs with their sets' sizes, what they share, and what ``b`` has besides.
 
     A Bloom filter of the pairs' digests lets only the documents concerned
     leave the scan.
@@ -182,13 +185,78 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int) -
     )
     left = full.select(F.col("digest").alias("a_digest"), F.col("shingles").alias("a_set"))
     right = full.select(F.col("digest").alias("b_digest"), F.col("shingles").alias("b_set"))
-    shared = F.size(F.array_intersect("a_set", "b_set"))
     return (
         pairs.join(right, "b_digest")
         .join(left, "a_digest")
-        .select("a", "b", shared.alias("shared"), (F.size("a_set") + F.size("b_set")).alias("sizes"))
-        .filter(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * min_percent)
-        .select("a", "b")
+        .select(
+            "a",
+            "b",
+            F.size("a_set").alias("a_size"),
+            F.size("b_set").alias("b_size"),
+            F.array_except("b_set", "a_set").alias("besides"),
+        )
+        .withColumn("shared", F.col("b_size") - F.size("besides"))
+    )
+
+
+def _linked(min_percent: int) -> Column:
+    union = F.col("a_size") + F.col("b_size") - F.col("shared")
+    return F.col("shared") * 100 >= union * min_percent
+
+
+def _open_pairs(compared: DataFrame, grouped: DataFrame, found: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that may be linked although no leader joins them."""
+    component = found.select(F.col("node").alias("b"), "component")
+    led = compared.join(component, "b", "left").select(
+        F.col("a").alias("leader"),
+        F.col("b").alias("node"),
+        F.coalesce("component", "b").alias("component"),
+        F.col("b_size").alias("size"),
+        "shared",
+        "besides",
+    )
+    main = found.select(F.col("node").alias("leader"), F.col("component").alias("main"))
+    apart = led.join(main, "leader", "left").filter("component != coalesce(main, leader)").drop("main")
+
+    def other(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*keys, *(F.col(c).alias(f"other_{c}") for c in rows.columns if c not in keys))
+
+    def besides(rows: DataFrame) -> DataFrame:
+        return rows.select("leader", "node", "component", F.explode("besides").alias("shingle"))
+
+    differ = "component != other_component"
+    common = besides(apart).join(other(besides(led), "leader", "shingle"), ["leader", "shingle"])
+    enough = F.least("shared", "other_shared") * (100 + min_percent) >= (
+        F.col("size") + F.col("other_size")
+    ) * min_percent
+    parts = apart.drop("besides").join(other(led.drop("besides"), "leader"), "leader").filter(enough)
+
+    # A class without a leader leads itself.
+    placed = (
+        grouped.select("key", "node")
+        .join(led.select("node", "leader", "component"), "node", "left")
+        .join(found.withColumnRenamed("component", "own"), "node", "left")
+        .select(
+            "key",
+            "node",
+            F.coalesce("leader", "node").alias("leader"),
+            F.coalesce("component", "own", "node").alias("component"),
+        )
+    )
+    mixed = placed.groupBy("key").agg(
+        F.min("leader").alias("low"), F.max("leader").alias("high")
+    ).filter("low != high")
+    placed = placed.join(mixed.select("key"), "key")
+    across = placed.join(other(placed, "key"), "key").filter(
+        "node < other_node AND leader != other_leader AND leader != other_node AND node != other_leader"
+    )
+    pairs = [rows.filter(differ).select("node", "other_node") for rows in (common, parts, across)]
+    return (
+        pairs[0]
+        .unionByName(pairs[1])
+        .unionByName(pairs[2])
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+        .distinct()
     )
 
 
@@ -228,32 +296,27 @@ def find_near_copies(
     leads = grouped.join(partners, "node").groupBy("key").agg(
         F.max(F.struct("partners", (-F.col("node")).alias("node"))).alias("lead")
     )
-    leaders = tables.save(leads.select("key", (-F.col("lead.node")).alias("leader")))
-
-    led = grouped.join(leaders, "key").filter("node != leader")
-    tried = _likely(led.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), classes, min_percent)
-    best = F.max_by(F.struct("a", "a_digest", "b_digest"), F.struct("similarity", -F.col("a")))
-    first_pairs = tables.save(tried.groupBy("b").agg(best.alias("best")).select("b", "best.*"))
-    links = tables.save(_confirmed(docs, first_pairs, shingle_words, min_percent))
-    found = connected_components(links, tables)
-
-    placed = tables.save(
-        grouped.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    )
-    lead_component = leaders.join(
-        placed.select("key", F.col("node").alias("leader"), F.col("component").alias("main")), ["key", "leader"]
+    chosen = (
+        grouped.join(tables.save(leads), "key")
+        .groupBy("node")
+        .agg(F.max("lead").alias("lead"))
+        .select((-F.col("lead.node")).alias("a"), F.col("node").alias("b"))
+        .filter("a != b")
     )
-    apart = placed.join(lead_component.select("key", "main"), "key").filter("component != main")
-    others = placed.select("key", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    pairs = (
-        apart.join(others, "key")
-        .filter("component != other_component")
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        .distinct()
+    digests = classes.select("node", "digest")
+    first_pairs = tables.save(
+        chosen.join(digests.select(F.col("node").alias("a"), F.col("digest").alias("a_digest")), "a").join(
+            digests.select(F.col("node").alias("b"), F.col("digest").alias("b_digest")), "b"
+        )
     )
-    rest = tables.save(_likely(pairs, classes, min_percent))
+    compared = tables.save(_compared(docs, first_pairs, shingle_words))
+    links = compared.filter(_linked(min_percent)).select("a", "b")
+    found = connected_components(links, tables)
+    rest = tables.save(_likely(_open_pairs(compared, grouped, found, min_percent), classes, min_percent))
     if not rest.isEmpty():
-        more = tables.save(_confirmed(docs, rest, shingle_words, min_percent))
+        more = tables.save(
+            _compared(docs, rest, shingle_words).filter(_linked(min_percent)).select("a", "b")
+        )
         if not more.isEmpty():
             found = connected_components(links.unionByName(more), tables)
 
