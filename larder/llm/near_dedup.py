@@ -222,14 +222,28 @@ def _open_pairs(compared: DataFrame, grouped: DataFrame, found: DataFrame, min_p
         return rows.select(*keys, *(F.col(c).alias(f"other_{c}") for c in rows.columns if c not in keys))
 
     def besides(rows: DataFrame) -> DataFrame:
-        return rows.select("leader", "node", "component", F.explode("besides").alias("shingle"))
+        # A link needs this many common shingles besides; the first of them, in sorted
+        # order, is then no further back than this in either set.
+        needed = F.greatest(F.ceil(F.col("size") * min_percent / 100) - F.col("shared"), F.lit(1))
+        first = F.greatest(F.size("besides") - needed + 1, F.lit(0)).cast("int")
+        shingles = F.slice(F.array_sort("besides"), F.lit(1), first)
+        return rows.select("leader", "node", "component", "size", "shared", F.explode(shingles).alias("shingle"))
+
+    def enough(most: Column) -> Column:
+        """Whether two sets that have ``most`` in common can be linked."""
+        return most * (100 + min_percent) >= (F.col("size") + F.col("other_size")) * min_percent
 
     differ = "component != other_component"
-    common = besides(apart).join(other(besides(led), "leader", "shingle"), ["leader", "shingle"])
-    enough = F.least("shared", "other_shared") * (100 + min_percent) >= (
-        F.col("size") + F.col("other_size")
-    ) * min_percent
-    parts = apart.drop("besides").join(other(led.drop("besides"), "leader"), "leader").filter(enough)
+    with_leader = F.least("shared", "other_shared")
+    without = F.least(F.col("size") - F.col("shared"), F.col("other_size") - F.col("other_shared"))
+    common = (
+        besides(apart)
+        .join(other(besides(led), "leader", "shingle"), ["leader", "shingle"])
+        .filter(enough(with_leader + without))
+    )
+    parts = apart.drop("besides").join(other(led.drop("besides"), "leader"), "leader").filter(
+        enough(with_leader)
+    )
 
     # A class without a leader leads itself.
     placed = (
