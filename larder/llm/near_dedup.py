@@ -204,7 +204,9 @@ def _linked(min_percent: int) -> Column:
     return F.col("shared") * 100 >= union * min_percent
 
 
-def _open_pairs(compared: DataFrame, grouped: DataFrame, found: DataFrame, min_percent: int) -> DataFrame:
+def _open_pairs(
+    compared: DataFrame, grouped: DataFrame, found: DataFrame, min_percent: int, tables: RunTables
+) -> DataFrame:
     """Pairs ``a, b`` of different components that may be linked although no leader joins them."""
     component = found.select(F.col("node").alias("b"), "component")
     led = compared.join(component, "b", "left").select(
@@ -221,13 +223,25 @@ def _open_pairs(compared: DataFrame, grouped: DataFrame, found: DataFrame, min_p
     def other(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.select(*keys, *(F.col(c).alias(f"other_{c}") for c in rows.columns if c not in keys))
 
-    def besides(rows: DataFrame) -> DataFrame:
-        # A link needs this many common shingles besides; the first of them, in sorted
-        # order, is then no further back than this in either set.
-        needed = F.greatest(F.ceil(F.col("size") * min_percent / 100) - F.col("shared"), F.lit(1))
-        first = F.greatest(F.size("besides") - needed + 1, F.lit(0)).cast("int")
-        shingles = F.slice(F.array_sort("besides"), F.lit(1), first)
-        return rows.select("leader", "node", "component", "size", "shared", F.explode(shingles).alias("shingle"))
+    # A link needs this many common shingles besides. In an order that all members of a
+    # leader share, the first of them is then no further back than this in either set;
+    # with the rarest ahead, few others have it. What one member alone has can't be common.
+    needed = F.greatest(F.ceil(F.col("size") * min_percent / 100) - F.col("shared"), F.lit(1))
+    first = F.greatest(F.size("others_have") - needed + 1, F.lit(0)).cast("int")
+    with_besides = led.join(apart.select("leader").distinct(), "leader", "left_semi").select(
+        "leader", "node", F.explode("besides").alias("shingle")
+    )
+    spread = with_besides.groupBy("leader", "shingle").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    ordered = (
+        with_besides.join(spread, ["leader", "shingle"])
+        .groupBy("node")
+        .agg(F.array_sort(F.collect_list(F.struct("members", "shingle"))).alias("others_have"))
+    )
+    rarest = tables.save(
+        ordered.join(led.drop("besides"), "node")
+        .withColumn("shingle", F.explode(F.slice("others_have", F.lit(1), first)))
+        .select("leader", "node", "component", "size", "shared", "shingle.shingle")
+    )
 
     def enough(most: Column) -> Column:
         """Whether two sets that have ``most`` in common can be linked."""
@@ -237,8 +251,8 @@ def _open_pairs(compared: DataFrame, grouped: DataFrame, found: DataFrame, min_p
     with_leader = F.least("shared", "other_shared")
     without = F.least(F.col("size") - F.col("shared"), F.col("other_size") - F.col("other_shared"))
     common = (
-        besides(apart)
-        .join(other(besides(led), "leader", "shingle"), ["leader", "shingle"])
+        rarest.join(apart.select("node"), "node", "left_semi")
+        .join(other(rarest, "leader", "shingle"), ["leader", "shingle"])
         .filter(enough(with_leader + without))
     )
     parts = apart.drop("besides").join(other(led.drop("besides"), "leader"), "leader").filter(
@@ -326,7 +340,7 @@ def find_near_copies(
     compared = tables.save(_compared(docs, first_pairs, shingle_words))
     links = compared.filter(_linked(min_percent)).select("a", "b")
     found = connected_components(links, tables)
-    rest = tables.save(_likely(_open_pairs(compared, grouped, found, min_percent), classes, min_percent))
+    rest = tables.save(_likely(_open_pairs(compared, grouped, found, min_percent, tables), classes, min_percent))
     if not rest.isEmpty():
         more = tables.save(
             _compared(docs, rest, shingle_words).filter(_linked(min_percent)).select("a", "b")
