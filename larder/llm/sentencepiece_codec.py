@@ -33,7 +33,8 @@ from larder.llm.word_memory import WordMemory
 
 SPACE_MARK = "▁"
 _NORMAL, _BYTE = 1, 6
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_WORDS = 250_000
 _DECODE_ROWS = 1000
 
 
@@ -190,7 +191,7 @@ class Encoder:
         after = codes.copy()  # the end of the range: everything that begins with the piece is below
         after[np.arange(self.depth) >= self.sizes[:, None]] = 0xFFFF
         self.low, self.high = self._keys(codes), self._keys(after)
-        self._memory = WordMemory(self.encode_words)
+        self._memory = WordMemory(self.encode_words, _REMEMBERED_WORDS)
 
     def _keys(self, codes: np.ndarray) -> np.ndarray:
         """Rows of character numbers as byte strings that sort in the same order."""
@@ -336,6 +337,9 @@ def encode_documents(docs: DataFrame, model_file: str, ids: str = "token_ids") -
         for part in text_slices(batches, limit=_SLICE_BYTES):
             found = _encoder(key, shared).encode(part.column("text"))
             yield pa.RecordBatch.from_arrays([*part.columns, found], names=names)
+            del found
+            # Workers share the executor's memory, so what a slice needed goes back at once.
+            pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(encode, schema)
 

@@ -10,10 +10,10 @@ import pyarrow.compute as pc
 
 from larder.llm.text_arrays import utf8
 
-# Words remembered, and the most bytes that one of them may have.
-_WORDS, _WORD_BYTES = 750_000, 40
+# The most bytes that a remembered word may have.
+_WORD_BYTES = 40
 # New words are encoded together up to this many characters (or one longer word).
-_GROUP_CHARACTERS = 1 << 18
+_GROUP_CHARACTERS = 1 << 16
 
 
 class WordMemory:
@@ -24,8 +24,9 @@ class WordMemory:
     fixed number of words; others are encoded anew in each batch.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray]):
+    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray], most_words: int = 750_000):
         self._encode = encode
+        self._most_words = most_words
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.int32()))
 
@@ -40,7 +41,7 @@ class WordMemory:
         ids = pa.concat_arrays([self._ids, *parts])
         place = pc.fill_null(at, -1).to_numpy().copy()
         place[place < 0] = len(self._words) + np.arange(len(new))
-        if len(self._words) + len(new) <= _WORDS:
+        if len(self._words) + len(new) <= self._most_words:
             short = pc.less_equal(pc.binary_length(new), _WORD_BYTES)
             kept = pa.concat_arrays([pa.array(np.ones(len(self._words), bool)), short])
             self._words = pa.concat_arrays([self._words, new.filter(short)])
