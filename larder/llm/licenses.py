@@ -34,8 +34,22 @@ SPELLINGS = {
     "merchantibility": "merchantability",
     "https": "http",
 }
-#: A line that begins with one of these words states who holds the copyright.
-COPYRIGHT = ("copyright", "copr")
+#: Words after "copyright" where a licence speaks of it, rather than says who holds it.
+_PROSE = (
+    r"and|or|on|in|if|are|to|also|then|the software|notices?|licenses?|laws?|line|disclaimer|treaty|statement"
+    r"|permission|ownership|interest|doctrines|patent|resulting|(?:holders?|owners?)(?!\s*:)"
+)
+#: A line, in lower case, that states who holds the copyright or that all rights are reserved.
+#: "(c)" also numbers clauses, so it counts only with a year.
+_OWNERSHIP = re.compile(
+    rf"[^0-9a-z]*(?:\(c\)[^0-9a-z]*)?copyright(?![0-9a-z])(?!\W+(?:{_PROSE})\b)"
+    r"|[^0-9a-z]*(?:\(c\)[^0-9a-z]*)?copr(?![0-9a-z])"
+    r"|[^0-9a-z]*\(c\).*\b(?:(?:19|20)[0-9]{2}|year|yyyy)\b"
+    r"|[^0-9a-z©]*©"
+    r"|[^0-9a-z]*all\s+rights\s+reserved[^0-9a-z]*$"
+)
+#: First words of such lines; those with a copyright sign may begin with any.
+_OPENINGS = b"copyright copr c all"
 
 _ASCII_WORD = np.zeros(256, bool)
 _ASCII_WORD[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
@@ -43,11 +57,7 @@ _ASCII_WORD[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxy
 
 def canonical(text: str) -> str:
     """The text's words in lower case without copyright lines, equivalent spellings made one."""
-    lines = []
-    for line in text.split("\n"):
-        first = re.search("[0-9a-z]+", line.lower().replace("(c)", ""))
-        if first is None or first.group() not in COPYRIGHT:
-            lines.append(line)
+    lines = [line for line in text.split("\n") if not _OWNERSHIP.match(line.lower())]
     words = re.findall(r"[^\W_]+", "\n".join(lines).lower())
     return " ".join(SPELLINGS.get(word, word) for word in words)
 
@@ -60,19 +70,19 @@ def _unit_sizes(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """ASCII words of each line and each text, without copyright lines."""
     data, offsets = utf8(array)
     starts, ends, _ = word_spans(data, offsets, _ASCII_WORD)
-    line_starts, _, first_line = line_spans(data, offsets)
+    line_starts, line_ends, first_line = line_spans(data, offsets)
     first = np.searchsorted(starts, np.append(line_starts, len(data)))
     sizes = np.diff(first)
-    names = "\n".join((*COPYRIGHT, "c")).encode()
-    own, bounds = np.frombuffer(names, np.uint8), np.array([0, len(names)])
-    known = span_hashes(own, *word_spans(own, bounds, _ASCII_WORD)[:2])
+    own = np.frombuffer(_OPENINGS, np.uint8)
+    known = span_hashes(own, *word_spans(own, np.array([0, len(own)]), _ASCII_WORD)[:2])
     some = np.flatnonzero(sizes)
     opening = span_hashes(data, starts[first[some]], ends[first[some]])
-    sizes[some[np.isin(opening, known[:-1])]] = 0
-    # "(c) Copyright": the sign stands before the word.
-    more = some[(opening == known[-1]) & (np.diff(first)[some] > 1)]
-    second = span_hashes(data, starts[first[more] + 1], ends[first[more] + 1])
-    sizes[more[np.isin(second, known[:-1])]] = 0
+    signs = np.flatnonzero((data[:-1] == 0xC2) & (data[1:] == 0xA9))
+    signed = np.searchsorted(line_starts, signs, "right") - 1
+    for line in np.union1d(some[np.isin(opening, known)], signed):
+        content = data[line_starts[line] : line_ends[line]].tobytes().decode("utf-8", "replace")
+        if _OWNERSHIP.match(content.lower()):
+            sizes[line] = 0
     totals = np.concatenate(([0], np.cumsum(sizes)))
     return sizes, np.diff(totals[first_line])
 

@@ -68,6 +68,26 @@ def test_licenses(spark, docs, no_docs):
     assert scan_licenses(no_docs, license_catalogue.known_texts()).count() == 0
 
 
+def test_full_license_texts(spark):
+    # Made-up owners.
+    heads = [
+        "MIT License\n\nCopyright (c) 2020 Somebody",
+        "The MIT License (MIT)\n\n(c) 2020 Somebody",
+        "© Somebody\nAll rights reserved.",
+    ]
+    bsd = license_catalogue.TEXTS["BSD-3-Clause"][0]
+    texts = [("MIT", f"{head}\n\n{license_catalogue.MIT}\n") for head in heads]
+    texts += [("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright 2020, Somebody\nAll rights reserved.\n\n{bsd}")]
+    texts += [(spdx, license_catalogue.stored_text(spdx)) for spdx in license_catalogue.FILES]
+    # The same terms with each paragraph on one line.
+    texts += [("ISC", "\n\n".join(p.replace("\n", " ") for p in license_catalogue.ISC.split("\n\n")))]
+    apache = license_catalogue.stored_text("Apache-2.0")
+    texts += [("Apache-2.0", apache[: apache.index("APPENDIX")]), (None, apache.replace("perpetual", "yearly"))]
+    rows = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.whole_text for r in scan_licenses(rows, license_catalogue.known_texts()).collect()}
+    assert found == {i: spdx for i, (spdx, _) in enumerate(texts)}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("com", "/", "allow"), ("a.com", "/x", "block"), ("b.a.com", "/x", "allow"), (None, "/", "block")],
