@@ -160,21 +160,17 @@ def find_copies(
     )
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, with all their columns.
+def keep_once(docs: DataFrame, judged: DataFrame, sha: Column, tables: RunTables) -> DataFrame:
+    """The rows of ``docs`` without those that ``judged`` rejects.
 
-    Of equal texts the row with the smallest ``doc_id`` stays, as in
-    :func:`find_copies`. Ids are taken to identify documents: rows that share
-    an id and a text count as one document delivered more than once.
+    ``judged`` has a row ``doc_id, text_sha256, kept`` for each row that may go;
+    ``sha`` computes the same hash from a row of ``docs``. Of judged rows that
+    share an id and a text one stays if any is kept.
     """
-    tables = RunTables(docs.sparkSession, "drop-copies")
-    copies = tables.save(find_copies(docs).select("doc_id", "kept", "text_sha256"))
-    key = ["doc_id", "text_sha256"]
-    fate = copies.groupBy(*key).agg(
+    fate = judged.groupBy("doc_id", "text_sha256").agg(
         F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")
     )
     fate = tables.save(fate.filter(~F.col("kept") | (F.col("n") > 1)))
-    sha = F.sha2(single_spaced(F.col("text")), 256)
 
     def matching(of: DataFrame) -> Column:
         return F.col("d.doc_id").eqNullSafe(of["doc_id"]) & (sha == of["text_sha256"])
@@ -187,3 +183,15 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     number = F.row_number().over(Window.partitionBy("doc_id", sha).orderBy("doc_id"))
     once = once.withColumn("__copy", number).filter("__copy = 1").drop("__copy")
     return kept.unionByName(once)
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The documents without exact copies, with all their columns.
+
+    Of equal texts the row with the smallest ``doc_id`` stays, as in
+    :func:`find_copies`. Ids are taken to identify documents: rows that share
+    an id and a text count as one document delivered more than once.
+    """
+    tables = RunTables(docs.sparkSession, "drop-copies")
+    copies = tables.save(find_copies(docs).select("doc_id", "kept", "text_sha256"))
+    return keep_once(docs, copies, F.sha2(single_spaced(F.col("text")), 256), tables)

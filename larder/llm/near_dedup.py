@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.bloom import FILTER_WORDS, build_filters, may_contain
 from larder.llm.components import connected_components
+from larder.llm.exact_dedup import keep_once
 from larder.llm.text_arrays import SPACE, mix, span_hashes, text_slices, utf8, windows, word_spans
 from larder.sources.workspace import RunTables
 
@@ -97,8 +98,12 @@ def estimate_similarity(
     return (low + high) / 2
 
 
+def _text_sha() -> Column:
+    return F.sha2(F.col("text"), 256)
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, digest, registers``; the last two are null for an empty set."""
+    """``doc_id, text_sha256, n_shingles, digest, registers``; the last two are null for an empty set."""
 
     def rows(batches):
         for part in text_slices(batches):
@@ -107,16 +112,17 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
+                    part.column("text_sha256"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_digest(s) if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(registers).tobytes() if len(s) else None for s in sets], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "digest", "registers"],
+                names=["doc_id", "text_sha256", "n_shingles", "digest", "registers"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {id_type}, n_shingles bigint, digest binary, registers binary"
+    return docs.select("doc_id", "text", _text_sha().alias("text_sha256")).mapInArrow(
+        rows, f"doc_id {id_type}, text_sha256 string, n_shingles bigint, digest binary, registers binary"
     )
 
 
@@ -288,27 +294,15 @@ def _open_pairs(
     )
 
 
-def find_near_copies(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
-) -> DataFrame:
-    """Groups of similar documents (``doc_id``, ``text``): one row per input row.
-
-    Returns ``doc_id, n_shingles, component_id, kept``. Words are separated by
-    white space, with A-Z lower-cased; a text's set holds its different
-    shingles of ``shingle_words`` words, or all its words as one if there are
-    fewer. Documents whose sets share at least ``min_percent`` percent of their
-    union are linked; a group is all that can be reached over links, named by
-    its smallest ``doc_id``, and the document of that name is kept. Null, empty
-    and blank texts have no shingles and form no groups. Rows that repeat an
-    id count as one document if their texts are equal. Null ids never name a
-    group that has others. Columns other than the two are not read.
-    """
+def _judged(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """What :func:`find_near_copies` returns, and each row's ``text_sha256``."""
     tables = RunTables(docs.sparkSession, "near-copies")
     sketches = tables.save(_sketches(docs, shingle_words))
     members = sketches.filter("digest IS NOT NULL")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_sha256")
     classes = tables.save(
         members.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n"))
+        .agg(F.min(order).alias("first"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -349,22 +343,45 @@ def find_near_copies(
             found = connected_components(links.unionByName(more), tables)
 
     named = classes.join(found, "node", "left").select(
-        "digest", "first_id", F.coalesce("component", "node").alias("component")
+        "digest", "first", F.coalesce("component", "node").alias("component")
     )
-    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = tables.save(named.join(names, "component").select("digest", "component_id"))
-    component = F.coalesce("component_id", "doc_id")
+    firsts = named.groupBy("component").agg(F.min("first").alias("first"))
+    groups = tables.save(named.drop("first").join(firsts, "component").select("digest", "first"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_sha256") == F.col("first.text_sha256"))
     return sketches.join(groups, "digest", "left").select(
         "doc_id",
         "n_shingles",
-        component.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component).alias("kept"),
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        (F.col("first").isNull() | is_first).alias("kept"),
+        "text_sha256",
     )
 
 
+def find_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
+    """Groups of similar documents (``doc_id``, ``text``): one row per input row.
+
+    Returns ``doc_id, n_shingles, component_id, kept``. Words are separated by
+    white space, with A-Z lower-cased; a text's set holds its different
+    shingles of ``shingle_words`` words, or all its words as one if there are
+    fewer. Documents whose sets share at least ``min_percent`` percent of their
+    union are linked; a group is all that can be reached over links, named by
+    its smallest ``doc_id``, and the document of that name is kept. Null, empty
+    and blank texts have no shingles and form no groups. Rows that repeat an
+    id count as one document if their texts are equal; of different texts in a
+    group that share its name, one is kept. Null ids never name a group that
+    has others. Columns other than the two are not read.
+    """
+    return _judged(docs, shingle_words, min_percent).drop("text_sha256")
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`find_near_copies` keeps, with all their columns."""
-    gone = RunTables(docs.sparkSession, "near-copies-dropped").save(
-        find_near_copies(docs).filter("NOT kept").select("doc_id")
-    )
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+    """One document of each group of :func:`find_near_copies`, and all without a group.
+
+    All columns stay. Rows are told apart by id and text, so an id that is null
+    or repeated takes no other document with it.
+    """
+    tables = RunTables(docs.sparkSession, "near-copies-dropped")
+    judged = _judged(docs, SHINGLE_WORDS, MIN_PERCENT).filter("n_shingles > 0")
+    return keep_once(docs, judged.select("doc_id", "text_sha256", "kept"), _text_sha(), tables)

@@ -82,6 +82,36 @@ def test_dropping_near_copies_keeps_columns(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, _, keep in groups(TEXTS) if keep]
 
 
+def test_dropping_near_copies_with_null_and_repeated_ids(spark):
+    # Made-up texts: those of one letter are near copies, others have nothing in common.
+    def text(letter, last=""):
+        return " ".join(f"{letter}{i}" for i in range(60)) + last
+
+    rows = [
+        (1, text("a")),
+        (None, text("a", " end")),
+        (None, text("b")),
+        (2, text("a", " other end")),
+        (2, text("c")),
+        (None, text("d")),
+        (None, text("d", " end")),
+        (None, text("d").upper()),
+        (3, text("e")),
+        (3, text("e", " end")),
+        (4, text("f")),
+        (4, text("f")),
+        (None, " "),
+        (None, " "),
+        (None, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [(r.doc_id, (r.text or "").strip()[:1].lower()) for r in drop_near_copies(docs).collect()]
+    expected = [(1, "a"), (None, "b"), (2, "c"), (None, "d"), (3, "e"), (4, "f")] + [(None, "")] * 3
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+    found = find_near_copies(docs).filter("kept AND n_shingles > 0")
+    assert found.count() == 7  # both rows of document 4
+
+
 def test_similarity_estimate():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**64, 3000, dtype=np.uint64)
