@@ -322,7 +322,7 @@ def archive_pages(pages: DataFrame, path: str, revisit_bytes: int = 0) -> DataFr
     records = records.filter(F.col("record_type").isin("response", "revisit"))
 
     def page(column: str) -> Column:
-        return F.substring(column, len("urn:page:") + 1, 20).cast(pages.schema["page_id"].dataType)
+        return F.substr(F.col(column), F.lit(len("urn:page:") + 1)).cast(pages.schema["page_id"].dataType)
 
     return records.select(
         page("record_id").alias("page_id"),

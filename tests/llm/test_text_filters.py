@@ -129,3 +129,10 @@ def test_archives(spark, scratch):
     records = spark.read.format("warc").load(scratch + "/some").filter("record_type = 'response'").collect()
     assert sorted(bytes(r.payload).decode() for r in records) == sorted(html or "" for _, _, html in rows)
     assert archive_pages(pages.filter("false"), scratch + "/none").count() == 0
+
+
+def test_archived_pages_keep_long_ids(spark, scratch):
+    ids = [f"123e4567-e89b-12d3-a456-42661417400{i}" for i in range(3)]
+    pages = spark.createDataFrame([(i, "u", "same") for i in ids], "page_id string, url string, html string")
+    found = {r.page_id: r.refers_to for r in archive_pages(pages, scratch + "/long").collect()}
+    assert found == {ids[0]: ids[2], ids[1]: ids[2], ids[2]: None}
