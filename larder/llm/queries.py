@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from larder.llm import (
     decontamination,
     exact_dedup,
+    host_rules,
     licenses,
     line_dedup,
     near_dedup,
     packing,
     quality,
     sentencepiece_codec,
+    source_divergence,
     url_filter,
     warc,
+    whitening,
 )
 from larder.llm.license_catalogue import known_texts
 from larder.sources.shipping import ship_library
@@ -128,3 +131,20 @@ def archived_pages(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every page written to WARC archives and read back:
     ``page_id, payload_bytes, payload_digest, record_type, refers_to``."""
     return warc.archive_pages(_read(spark, warehouse, "pages"), run_dir(spark, "archives"))
+
+
+def whitened_embeddings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every embedding along the four strongest components; see :func:`whitening.whiten_embeddings`."""
+    return whitening.whiten_embeddings(_read(spark, warehouse, "embeddings"), "vec_id", "embedding")
+
+
+def documents_judged_by_host(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Quality rules for every document and its source: ``doc_id, n_words, word_chars,
+    n_symbols, n_dup_lines, n_repeat_words, base_failed, kept``."""
+    judged = host_rules.judge_by_host(_read(spark, warehouse, "documents"), F.col("source"))
+    return judged.drop("n_lines")
+
+
+def source_differences(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How the words of each source differ: ``lang, source, part, item, value, rank``."""
+    return source_divergence.audit_sources(_read(spark, warehouse, "documents"))

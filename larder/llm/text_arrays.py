@@ -37,13 +37,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _byte_codes() -> np.ndarray:
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER)) | np.uint64(1)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    return codes
-
-
-_CODES = _byte_codes()
+EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER)) | np.uint64(1)
+_CODES = EXACT_CODES.copy()
+_CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -104,10 +100,15 @@ def word_spans(
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans with A-Z taken as a-z; equal spans have equal hashes."""
+def span_hashes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _CODES
+) -> np.ndarray:
+    """64-bit hashes of byte spans; equal spans have equal hashes.
+
+    A-Z are taken as a-z, except with ``EXACT_CODES``.
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _power_series(_MULTIPLIER, len(data)), out=sums[1:])
+    np.cumsum(codes[data] * _power_series(_MULTIPLIER, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power_series(_INVERSE, len(data) + 1)[starts])
 
 
