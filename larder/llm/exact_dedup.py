@@ -26,6 +26,7 @@ from larder.sources.workspace import RunTables
 
 BLOCK_BYTES = 1024
 _IDENTITY = ["levels", "name"]
+_FILTER_WORDS = 1 << 20
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -160,26 +161,47 @@ def find_copies(
     )
 
 
+def _split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose id may be among ``ids``, and those whose id is not.
+
+    The ids fill a blocked Bloom filter of one 64-bit word per row, with at most
+    ``_FILTER_WORDS`` rows, so it can be broadcast however many ids there are.
+    """
+    words = min(max(ids.count() // 4, 1), _FILTER_WORDS)
+    hashed = F.xxhash64("doc_id")
+    bits = F.lit(0).cast("bigint")
+    for shift in (0, 6, 12, 18):
+        place = F.shiftrightunsigned(hashed, shift).bitwiseAND(F.lit(63)).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    at = F.pmod(F.shiftrightunsigned(hashed, 24), F.lit(words))
+    known = F.broadcast(ids.groupBy(at.alias("at")).agg(F.bit_or(bits).alias("word"))).alias("known")
+    marked = docs.select(F.struct("*").alias("row"), at.alias("at"), bits.alias("bits")).join(known, "at", "left")
+    held = F.coalesce(F.col("word").bitwiseAND(F.col("bits")) == F.col("bits"), F.lit(False))
+    return marked.filter(held).select("row.*"), marked.filter(~held).select("row.*")
+
+
 def keep_once(docs: DataFrame, judged: DataFrame, sha: Column, tables: RunTables) -> DataFrame:
     """The rows of ``docs`` without those that ``judged`` rejects.
 
     ``judged`` has a row ``doc_id, text_sha256, kept`` for each row that may go;
     ``sha`` computes the same hash from a row of ``docs``. Of judged rows that
-    share an id and a text one stays if any is kept.
+    share an id and a text one stays if any is kept. Only rows whose id is among
+    the rejected ones are hashed and joined; the others stay where they are.
     """
     fate = judged.groupBy("doc_id", "text_sha256").agg(
         F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")
     )
     fate = tables.save(fate.filter(~F.col("kept") | (F.col("n") > 1)))
+    suspected, others = _split_by_id(docs, fate.select("doc_id"))
 
     def matching(of: DataFrame) -> Column:
         return F.col("d.doc_id").eqNullSafe(of["doc_id"]) & (sha == of["text_sha256"])
 
-    kept = docs.alias("d").join(fate, matching(fate), "left_anti")
+    kept = others.unionByName(suspected.alias("d").join(fate, matching(fate), "left_anti"))
     repeated = fate.filter("kept")
     if repeated.isEmpty():
         return kept
-    once = docs.alias("d").join(repeated, matching(repeated), "left_semi")
+    once = suspected.alias("d").join(repeated, matching(repeated), "left_semi")
     number = F.row_number().over(Window.partitionBy("doc_id", sha).orderBy("doc_id"))
     once = once.withColumn("__copy", number).filter("__copy = 1").drop("__copy")
     return kept.unionByName(once)

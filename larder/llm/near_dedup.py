@@ -9,7 +9,9 @@
    In each band group one class leads: the one with most partners overall,
    which is the original of many copies rather than one of them. Every class is
    compared with one leader on the full sets, so a group of any size costs one
-   comparison per member and not all pairs.
+   comparison per member and not all pairs. If most members of a large group
+   share what its leader lacks, the leader is itself a changed copy; the group then
+   gets its most typical member as leader and is compared once more.
 3. That comparison also tells which members of different components can still
    be linked. Two sets with the same leader share no more than what both share
    with it and what both have besides; so either they have a shingle in common
@@ -46,6 +48,8 @@ _RATE = 20.0
 _TOP = (1 << 16) - 1
 # Estimates of similarity vary by about 0.04; pairs this far below the threshold can't be links.
 _MARGIN = 0.19
+# Smaller groups have few pairs, whoever leads them.
+_LARGE_GROUP = 16
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -205,6 +209,32 @@ def _compared(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _better_leaders(compared: DataFrame) -> DataFrame:
+    """``a, b, former`` for the large groups whose leader lacks what most members share.
+
+    ``a`` is the group's new leader, the member that has most of what is usual and
+    least besides; ``b`` is every other member and the ``former`` leader.
+    """
+    sizes = compared.groupBy("a").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") >= _LARGE_GROUP)
+    besides = compared.join(sizes, "a").select("a", "b", "members", F.explode("besides").alias("shingle"))
+    usual = (
+        besides.groupBy("a", "shingle")
+        .agg(F.count(F.lit(1)).alias("n"), F.first("members").alias("members"))
+        .filter("2 * n > members")
+        .select("a", "shingle")
+    )
+    has = besides.join(usual, ["a", "shingle"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("usual"))
+    typical = F.col("shared") - F.size("besides") + 2 * F.col("usual")
+    leaders = (
+        compared.join(has, ["a", "b"])
+        .groupBy("a")
+        .agg(F.max(F.struct(typical.alias("typical"), (-F.col("b")).alias("node"))).alias("best"))
+        .select(F.col("a").alias("former"), (-F.col("best.node")).alias("a"))
+    )
+    members = compared.select(F.col("a").alias("former"), "b").join(leaders, "former").filter("a != b")
+    return members.select("a", "b", "former").unionByName(leaders.select("a", F.col("former").alias("b"), "former"))
+
+
 def _linked(min_percent: int) -> Column:
     union = F.col("a_size") + F.col("b_size") - F.col("shared")
     return F.col("shared") * 100 >= union * min_percent
@@ -245,8 +275,9 @@ def _open_pairs(
     )
     rarest = tables.save(
         ordered.join(led.drop("besides"), "node")
-        .withColumn("shingle", F.explode(F.slice("others_have", F.lit(1), first)))
-        .select("leader", "node", "component", "size", "shared", "shingle.shingle")
+        .select("*", F.posexplode(F.slice("others_have", F.lit(1), first)).alias("at", "entry"))
+        .withColumn("after", F.size("others_have") - F.col("at") - 1)
+        .select("leader", "node", "component", "size", "shared", "entry.shingle", "after")
     )
 
     def enough(most: Column) -> Column:
@@ -255,7 +286,8 @@ def _open_pairs(
 
     differ = "component != other_component"
     with_leader = F.least("shared", "other_shared")
-    without = F.least(F.col("size") - F.col("shared"), F.col("other_size") - F.col("other_shared"))
+    # At the first shingle that two sets share besides, only those after it can be common too.
+    without = F.least("after", "other_after") + 1
     common = (
         rarest.join(apart.select("node"), "node", "left_semi")
         .join(other(rarest, "leader", "shingle"), ["leader", "shingle"])
@@ -325,14 +357,27 @@ def _judged(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
         .select((-F.col("lead.node")).alias("a"), F.col("node").alias("b"))
         .filter("a != b")
     )
-    digests = classes.select("node", "digest")
-    first_pairs = tables.save(
-        chosen.join(digests.select(F.col("node").alias("a"), F.col("digest").alias("a_digest")), "a").join(
-            digests.select(F.col("node").alias("b"), F.col("digest").alias("b_digest")), "b"
-        )
-    )
-    compared = tables.save(_compared(docs, first_pairs, shingle_words))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            digests = classes.select(F.col("node").alias(side), F.col("digest").alias(f"{side}_digest"))
+            pairs = pairs.join(digests, side)
+        return tables.save(_compared(docs, tables.save(pairs), shingle_words))
+
+    compared = compare(chosen)
     links = compared.filter(_linked(min_percent)).select("a", "b")
+    better = tables.save(_better_leaders(compared))
+    if not better.isEmpty():
+        again = compare(better.select("a", "b"))
+        links = links.unionByName(again.filter(_linked(min_percent)).select("a", "b")).distinct()
+        # Everyone has one leader: a former one joins its group only if it had none.
+        unled = better.filter("b = former").join(compared.select("b"), "b", "left_anti")
+        led = better.filter("b != former").select("a", "b").unionByName(unled.select("a", "b"))
+        compared = tables.save(
+            compared.join(better.select(F.col("former").alias("a")).distinct(), "a", "left_anti").unionByName(
+                again.join(led, ["a", "b"], "left_semi")
+            )
+        )
     found = connected_components(links, tables)
     rest = tables.save(_likely(_open_pairs(compared, grouped, found, min_percent, tables), classes, min_percent))
     if not rest.isEmpty():

@@ -28,12 +28,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from larder.llm.text_arrays import ranges, text_slices, utf8
+from larder.llm.text_arrays import ranges, release_memory, text_slices, utf8
 from larder.llm.word_memory import WordMemory
 
 SPACE_MARK = "▁"
 _NORMAL, _BYTE = 1, 6
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _REMEMBERED_WORDS = 250_000
 _DECODE_ROWS = 1000
 
@@ -338,8 +338,7 @@ def encode_documents(docs: DataFrame, model_file: str, ids: str = "token_ids") -
             found = _encoder(key, shared).encode(part.column("text"))
             yield pa.RecordBatch.from_arrays([*part.columns, found], names=names)
             del found
-            # Workers share the executor's memory, so what a slice needed goes back at once.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return kept.mapInArrow(encode, schema)
 

@@ -10,13 +10,14 @@ slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # ASCII white space: space and \t \n \v \f \r.
 SPACE = np.zeros(256, bool)
@@ -55,6 +56,17 @@ def _power_series(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def release_memory() -> None:
+    """Give memory that is free again back to the system.
+
+    Workers live on from task to task and share their executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -67,6 +79,8 @@ def text_slices(
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+        del batch, offsets
+        release_memory()
 
 
 def utf8(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
