@@ -123,10 +123,10 @@ def validate_settings(settings: DataFrame, text_col: str = "settings_json") -> D
 
 
 def settings_parameters(validated: DataFrame, text_col: str = "settings_json") -> DataFrame:
-    """Search term, clean flag and thresholds of each valid document, defaults filled.
+    """Search term, clean flag, load path and thresholds of each valid document, defaults filled.
 
     Adds ``term`` (default beef), ``clean`` (default true; "True"/"False"
-    accepted) and ``easy``, ``medium``, ``hard`` (30 / 60 / 60).
+    accepted), ``load_path`` and ``easy``, ``medium``, ``hard`` (30 / 60 / 60).
     """
     doc = F.call_function("try_parse_json", F.col(text_col))
     clean = _get(doc, "$.extract.clean")
@@ -149,5 +149,6 @@ def settings_parameters(validated: DataFrame, text_col: str = "settings_json") -
             "term"
         ),
         clean_flag.alias("clean"),
+        _as(_get(doc, "$.load.load_path"), "string").alias("load_path"),
         *[col.alias(name) for name, col in thresholds.items()],
     )

@@ -20,8 +20,8 @@ from larder.plans.reports import CLASSIFIED_RECIPES_SQL, ROUNDED_MEAN_SQL, full_
 from larder.sources.tables import read_recipes, read_table
 
 
-def recipe_totals(recipes: DataFrame) -> DataFrame:
-    """Recipes with ``total_time`` plus raw and lower-cased ingredients.
+def recipe_totals(recipes: DataFrame, *others: str) -> DataFrame:
+    """Recipes with ``total_time``, raw and lower-cased ingredients and ``others``.
 
     Only the text columns a search reads are projected, so Catalyst drops
     the other one before any text reaches Python.
@@ -33,11 +33,12 @@ def recipe_totals(recipes: DataFrame) -> DataFrame:
             F.col("ingredients").alias("text_raw"),
             lower_text("ingredients").alias("text_lower"),
             "total_time",
+            *others,
         )
     )
 
 
-def _grouped_report(hist: DataFrame, keys: list[str], counted: bool = False) -> DataFrame:
+def grouped_report(hist: DataFrame, keys: list[str], counted: bool = False) -> DataFrame:
     """From rows (keys, difficulty, total_time, n) to the rounded report, with ``n_recipes`` if asked."""
     weighted = F.col("total_time").cast("decimal(38,0)") * F.col("n")
     totals = hist.groupBy(*keys, "difficulty").agg(
@@ -76,7 +77,7 @@ def term_report(recipes: DataFrame, terms: DataFrame) -> DataFrame:
     joined = keyed.join(hist, "pattern").withColumn(
         "difficulty", difficulty(F.col("total_time"))
     )
-    return _grouped_report(joined, ["term_id", "term"])
+    return grouped_report(joined, ["term_id", "term"])
 
 
 def term_report_by_clean_flag(recipes: DataFrame, terms: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def term_report_by_clean_flag(recipes: DataFrame, terms: DataFrame) -> DataFrame
     joined = keyed.join(hist, ["clean", "pattern"]).withColumn(
         "difficulty", difficulty(F.col("total_time"))
     )
-    return _grouped_report(joined, ["term_id", "term", "clean"], counted=True)
+    return grouped_report(joined, ["term_id", "term", "clean"], counted=True)
 
 
 def settings_report(recipes: DataFrame, settings: DataFrame) -> DataFrame:
@@ -123,7 +124,35 @@ def settings_report(recipes: DataFrame, settings: DataFrame) -> DataFrame:
     joined = params.join(hist, ["clean", "pattern"]).withColumn(
         "difficulty", difficulty(F.col("total_time"), F.col("easy"), F.col("medium"), F.col("hard"))
     )
-    return _grouped_report(joined, ["settings_id"])
+    return grouped_report(joined, ["settings_id"])
+
+
+def matched_lines(recipes: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ingredient lines that each term was found in, and how many recipes have them.
+
+    Lines are lower-cased, like terms, and end at line feeds; a carriage return
+    before one is left out. Recipes share most of their lines, so each different
+    line is searched once, with the number of recipes that have it.
+    """
+    keyed = terms.filter(F.col("term").isNotNull()).select(
+        "term_id", "term", lower_text("term").alias("pattern")
+    )
+    pieces = F.transform(F.split("ingredients", "\n"), lambda line: lower_text(F.regexp_replace(line, r"\r\z", "")))
+    lines = (
+        recipes.select(F.explode(F.array_distinct(pieces)).alias("ingredient_line"))
+        .groupBy("ingredient_line")
+        .agg(F.count("*").alias("n_recipes"))
+        .withColumn("text", F.col("ingredient_line"))
+    )
+    found = match_terms(lines, keyed.select(F.col("pattern").alias("term")), "text", ["ingredient_line", "n_recipes"])
+    return keyed.join(found.withColumnRenamed("term", "pattern"), "pattern").select(
+        "term_id", "term", "ingredient_line", "n_recipes"
+    )
+
+
+def matched_ingredient_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Lines that the stored search terms were found in: ``term_id, term, ingredient_line, n_recipes``."""
+    return matched_lines(read_recipes(spark, warehouse), read_table(spark, warehouse, "search_terms"))
 
 
 def ingredient_term_counts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -155,6 +184,18 @@ FROM t LEFT JOIN r ON t.pattern IS NOT NULL AND contains(r.text, t.pattern)
 GROUP BY t.term_id, t.term
 """
 
+MATCHED_LINES_SQL = f"""
+WITH pieces AS (
+  SELECT recipe_id, unnest(string_split(ingredients, chr(10))) AS piece FROM recipes WHERE ingredients IS NOT NULL
+),
+cut AS (SELECT recipe_id, CASE WHEN piece LIKE '%' || chr(13) THEN piece[:-2] ELSE piece END AS line FROM pieces),
+lines AS (
+  SELECT {full_lower_sql('line')} AS ingredient_line, count(DISTINCT recipe_id) AS n_recipes FROM cut GROUP BY 1
+),
+t AS (SELECT term_id, term, {full_lower_sql('term')} AS pattern FROM search_terms WHERE term IS NOT NULL)
+SELECT term_id, term, ingredient_line, n_recipes FROM t JOIN lines ON contains(ingredient_line, pattern)
+"""
+
 TERM_REPORT_SQL = f"""
 WITH r AS (
   SELECT {full_lower_sql('ingredients')} AS text, total_time, difficulty

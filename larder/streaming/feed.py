@@ -125,13 +125,24 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _write_batches(output: str, finish: Callable[[DataFrame], DataFrame]):
+def start_batches(
+    rows: DataFrame,
+    mode: str,
+    checkpoint: str,
+    output: str,
+    finish: Callable[[DataFrame, int], DataFrame],
+    available_now: bool,
+    processing_time: str | None,
+) -> StreamingQuery:
+    """Start a stream that writes ``finish(rows, batch number)`` of each batch to a folder of its own."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # One small file; repartition leaves the state's tasks in parallel.
         target = f"{output}/batch={batch_id:012d}"
-        finish(batch).repartition(1).write.mode("overwrite").parquet(target)
+        finish(batch, batch_id).repartition(1).write.mode("overwrite").parquet(target)
 
-    return write
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(rows.sparkSession, writer, available_now, processing_time)
 
 
 def _start(
@@ -150,7 +161,7 @@ def _start(
         spark.conf.set(_STATE_STORE, before)
 
 
-def _report_rows(state: DataFrame) -> DataFrame:
+def _report_rows(state: DataFrame, batch_id: int) -> DataFrame:
     return state.select(
         "difficulty",
         rounded_mean(F.col("sum_total"), F.col("n_total")).alias("avg_total_cooking_time"),
@@ -167,13 +178,8 @@ def start_report(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the difficulty report stream; the current report is kept at ``output``."""
-    writer = (
-        report_state(feed, term, thresholds)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batches(output, _report_rows))
-    )
-    return _start(feed.sparkSession, writer, available_now, processing_time)
+    state = report_state(feed, term, thresholds)
+    return start_batches(state, "complete", checkpoint, output, _report_rows, available_now, processing_time)
 
 
 def start_quality(
@@ -185,13 +191,10 @@ def start_quality(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the per-day feed quality stream; the current counts are kept at ``output``."""
-    writer = (
-        quality_state(feed, term)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batches(output, lambda state: state))
+    state = quality_state(feed, term)
+    return start_batches(
+        state, "complete", checkpoint, output, lambda rows, _: rows, available_now, processing_time
     )
-    return _start(feed.sparkSession, writer, available_now, processing_time)
 
 
 def read_output(spark: SparkSession, output: str, schema: str) -> DataFrame:

@@ -14,9 +14,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from larder.config import SettingsError, parse_settings
-from larder.plans import feed, settings, terms
+from larder.plans import feed, pages, runs, settings, terms
 from larder.streaming import feed as feed_stream
 
 RECIPE_FIELDS = ("name", "ingredients", "url", "image", "cookTime", "recipeYield",
@@ -283,3 +284,76 @@ def test_approx_quantiles_within_tolerance(spark, warehouse):
             ranks = [i + 1 for i, t in enumerate(totals) if t == value]
             target = math.ceil(q * m)
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * m, (key, q, value)
+
+
+@pytest.fixture(scope="module")
+def landed(warehouse):
+    """Each line's (arrival in microseconds, file_name, line_no) and text, once."""
+    return duckdb.connect().execute(
+        f"SELECT DISTINCT epoch_us(arrived_at), file_name, line_no, line FROM '{warehouse}/recipe_lines.parquet'"
+    ).fetchall()
+
+
+def test_current_recipes(spark, warehouse, landed):
+    expected = {}
+    for arrived, name, number, line in landed:
+        fields = parse(line)[2]
+        if fields:
+            key = fields[2] or (name, number)
+            expected[key] = max(expected.get(key, ((0, "", 0), None)), ((arrived, name, number), fields), key=lambda v: v[0])
+    rows = pages.current_recipes(spark, warehouse).withColumn("arrived_at", F.unix_micros("arrived_at"))
+    got = sorted(((r.arrived_at, r.file_name, r.line_no), tuple(r)[3:]) for r in rows.collect())
+    assert [version for version, _ in got] == sorted(version for version, _ in expected.values())
+    assert dict(got) == dict(expected.values())
+
+
+def test_submitted_runs(spark, warehouse, landed):
+    docs = duckdb.connect().execute(
+        f"SELECT epoch_us(submitted_at), settings_id, settings_json FROM '{warehouse}/job_settings.parquet'"
+    ).fetchall()
+    recipes = [(arrived, parse(line)[2]) for arrived, _, _, line in landed]
+    recipes = [(arrived, fields) for arrived, fields in recipes if fields and fields[1] is not None]
+    texts = spark.createDataFrame(sorted({f[1] for _, f in recipes}), "string")
+    lowered = dict(map(tuple, texts.select("value", F.lower("value")).collect()))
+    written = {}
+    for submitted, run, text in sorted(docs):
+        try:
+            chosen = parse_settings(text)
+        except SettingsError:
+            continue
+        term = spark.range(1).select(F.lower(F.lit(chosen.term))).first()[0] if chosen.clean else chosen.term
+        bounds, pairs = chosen.thresholds, []
+        for arrived, fields in recipes:
+            if arrived <= submitted and term in (lowered[fields[1]] if chosen.clean else fields[1]):
+                cook, prep = minutes(fields[4]), minutes(fields[7])
+                total = None if cook is None or prep is None or cook + prep > INT_MAX else cook + prep
+                pairs.append((level(total, bounds.easy, bounds.medium, bounds.hard), total))
+        written[chosen.load_path] = run, rounded(pairs)
+    expected = {(path, run, name): mean for path, (run, report) in written.items() for name, mean in report.items()}
+    got = runs.submitted_runs(spark, warehouse).collect()
+    assert {tuple(r)[:3]: r.avg_total_cooking_time for r in got} == expected and len(got) == len(expected)
+
+
+def test_duration_format_mix(spark, warehouse, lines):
+    days = collections.defaultdict(collections.Counter)
+    for _, _, line, day, _ in lines:
+        fields = parse(line)[2]
+        for text in (fields[4], fields[7]) if fields else ():
+            if text is None:
+                continue
+            days[day]["n_durations"] += 1
+            valid = DURATION.fullmatch(text)
+            if not valid:
+                days[day]["other_share"] += 1
+                continue
+            days[day][f"{text[:2].lower()}_share"] += 1
+            form = "minute" if valid[3] else "hour_minute" if valid[2] else "hour"
+            days[day][f"{form}_share"] += 1
+    got = {r.arrival_date: r.asDict() for r in feed.duration_format_mix(spark, warehouse).collect()}
+    assert set(got) == set(days)
+    for day, row in got.items():
+        n = days[day]["n_durations"]
+        assert row["n_durations"] == n
+        for name, share in row.items():
+            if name.endswith("_share"):
+                assert share == pytest.approx(days[day][name] / n), (day, name)

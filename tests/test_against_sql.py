@@ -29,6 +29,7 @@ CASES = [
     (job.beef_report_csv, job.REPORT_CSV_TEXT_SQL),
     (terms.ingredient_term_counts, terms.TERM_COUNTS_SQL),
     (terms.ingredient_term_report, terms.TERM_REPORT_SQL),
+    (terms.matched_ingredient_lines, terms.MATCHED_LINES_SQL),
 ]
 
 
