@@ -7,7 +7,9 @@ wanted and payloads are asked for (option ``payload``, on by default).
 
 ``df.write.format("warc")`` writes one archive per task, each record a gzip
 member of its own. The member's header states its length, so a reader can
-jump over what it doesn't want without decompressing it. Archives become
+jump over what it doesn't want without decompressing it. Archives of other tools,
+plain or gzipped, are read from start to end. ``payload_bytes`` is what a record
+holds; for a revisit it is the size that its HTTP headers state, or null. Archives become
 visible when the whole job commits; what failed or repeated tasks wrote is
 removed.
 """
@@ -51,10 +53,17 @@ _HEADERS = {
     "payload_digest": "WARC-Payload-Digest",
     "refers_to": "WARC-Refers-To",
 }
+_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PARTITION_BYTES = 128 << 20
 _LENGTH_FIELD = b"sl"  # gzip extra field: compressed and full length of the member
 
 
+def arrow_uri(path: str) -> str:
+    """The path with its file system named as Arrow names it; Spark says ``s3a`` for S3."""
+    scheme, mark, rest = path.partition("://")
+    return "s3" + mark + rest if scheme in ("s3a", "s3n") else path
+
+
 def _head(stream) -> dict[str, str]:
     """Header lines up to the blank line, by lower-case name."""
     fields = {}
@@ -104,11 +113,13 @@ def _records(stream, wanted, with_payload: bool) -> Iterator[tuple]:
             stream.seek(length, 1)
             continue
         payload_bytes, left = length, length
-        if head.get("content-type", "").startswith("application/http"):
+        if head.get("content-type", "").lower().startswith("application/http"):
             start = stream.tell()
             stream.readline()
-            payload_bytes = int(_head(stream).get("content-length", 0))
-            left = length - (stream.tell() - start)
+            stated = _head(stream).get("content-length", "")
+            payload_bytes = left = length - (stream.tell() - start)
+            if values["record_type"] == "revisit":  # only the headers tell the size of what it repeats
+                payload_bytes = int(stated) if stated.isdecimal() else None
         payload = None
         if with_payload and values["record_type"] != "revisit":
             payload = stream.read(left)
@@ -155,7 +166,7 @@ class WarcReader(DataSourceReader):
         return True
 
     def partitions(self):
-        store, path = fs.FileSystem.from_uri(self._path)
+        store, path = fs.FileSystem.from_uri(arrow_uri(self._path))
         files = store.get_file_info(fs.FileSelector(path, recursive=True))
         groups, size = [[]], 0
         for file in sorted(files, key=lambda f: f.path):
@@ -169,7 +180,7 @@ class WarcReader(DataSourceReader):
         return [_Files(paths) for paths in groups]
 
     def read(self, partition):
-        store, _ = fs.FileSystem.from_uri(self._path)
+        store, _ = fs.FileSystem.from_uri(arrow_uri(self._path))
         for path in partition.paths:
             with store.open_input_file(path) as file:
                 for stream in _streams(file):
@@ -189,7 +200,7 @@ class WarcWriter(DataSourceWriter):
         self._job = uuid.uuid4().hex
 
     def write(self, iterator):
-        store, path = fs.FileSystem.from_uri(self._path)
+        store, path = fs.FileSystem.from_uri(arrow_uri(self._path))
         store.create_dir(path)
         name = f"{self._job}-{uuid.uuid4().hex}.warc.gz"
         with store.open_output_stream(f"{path}/.{name}", compression=None) as out:
@@ -198,7 +209,7 @@ class WarcWriter(DataSourceWriter):
         return _Written(name)
 
     def _finish(self, messages, keep: bool) -> None:
-        store, path = fs.FileSystem.from_uri(self._path)
+        store, path = fs.FileSystem.from_uri(arrow_uri(self._path))
         if keep:
             for message in messages:
                 store.move(f"{path}/.{message.name}", f"{path}/{message.name}")
@@ -229,6 +240,8 @@ def _record(row: dict) -> bytes:
         elif name == "payload_digest":
             value = f"sha1:{value}"
         lines.append(f"{header}: " + " ".join(value.split()))
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {_REVISIT_PROFILE}")
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + len(payload)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + http + payload + b"\r\n\r\n"
 

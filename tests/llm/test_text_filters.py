@@ -1,13 +1,17 @@
 """Quality scores, benchmark passages, licences, URLs and archives over small rows."""
 
+import gzip
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from larder.llm import license_catalogue, quality
 from larder.llm.decontamination import drop_contaminated, find_contamination
 from larder.llm.licenses import scan_licenses
 from larder.llm.url_filter import judge_urls
-from larder.llm.warc import archive_pages
+from larder.llm.warc import archive_pages, arrow_uri, register
 
 from .conftest import LONG, TEXTS, WORDS
 
@@ -136,3 +140,41 @@ def test_archived_pages_keep_long_ids(spark, scratch):
     pages = spark.createDataFrame([(i, "u", "same") for i in ids], "page_id string, url string, html string")
     found = {r.page_id: r.refers_to for r in archive_pages(pages, scratch + "/long").collect()}
     assert found == {ids[0]: ids[2], ids[1]: ids[2], ids[2]: None}
+
+
+@pytest.mark.parametrize("packed", ["plain", "members", "whole"])
+def test_archives_of_other_tools(spark, scratch, packed):
+    # Made-up records as other tools write them: odd or absent sizes in the HTTP headers.
+    def record(kind, number, http, body):
+        data = (http + "\r\n").encode() + body if http else body
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{number}>\r\n"
+        head += "Content-Type: application/http;msgtype=response\r\n" if http else "Content-Type: text/plain\r\n"
+        return f"{head}Content-Length: {len(data)}\r\n\r\n".encode() + data + b"\r\n\r\n"
+
+    ok = "HTTP/1.1 200 OK\r\n"
+    records = [
+        record("warcinfo", 0, "", b"software: none"),
+        record("response", 1, ok, b"hello world"),
+        record("response", 2, ok + "Content-Length: 11, 11\r\n", b"hello world"),
+        record("response", 3, ok + "Content-Length: 5\r\n", b"hello\r\n\r\nworld"),
+        record("revisit", 4, ok + "Content-Length: 11\r\n", b""),
+        record("revisit", 5, ok + "Content-Length: many\r\n", b""),
+    ]
+    data = b"".join(gzip.compress(r) for r in records) if packed == "members" else b"".join(records)
+    with open(f"{scratch}/other.warc", "wb") as out:
+        out.write(gzip.compress(data) if packed == "whole" else data)
+    register(spark)
+    for with_payload in ("true", "false"):
+        rows = spark.read.format("warc").option("payload", with_payload).load(scratch).collect()
+        assert {r.record_id[-1]: r.payload_bytes for r in rows} == {"0": 14, "1": 11, "2": 11, "3": 14, "4": 11, "5": None}
+    read = spark.read.format("warc").load(scratch).filter("record_type = 'response'")
+    payloads = {r.record_id[-1]: bytes(r.payload) for r in read.collect()}
+    assert payloads == {"1": b"hello world", "2": b"hello world", "3": b"hello\r\n\r\nworld"}
+
+
+def test_revisits_name_their_profile_and_s3_is_understood(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same")], "page_id bigint, url string, html string")
+    archive_pages(pages, scratch + "/pages").count()
+    text = b"".join(gzip.open(f).read() for f in Path(scratch, "pages").glob("*.gz"))
+    assert text.count(b"WARC-Profile: http") == text.count(b"WARC-Type: revisit") == 1
+    assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a b" and arrow_uri("file:///x") == "file:///x"
