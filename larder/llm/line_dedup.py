@@ -18,6 +18,7 @@ from larder.llm.bloom import FILTER_WORDS, build_filters, may_contain
 from larder.llm.text_arrays import line_spans, mix, span_hashes, strip_spans, text_slices, utf8
 from larder.sources.workspace import RunTables
 
+_MOST_FILTER_WORDS = 1 << 22
 _WHITE = " \t\n\v\f\r"
 
 
@@ -39,7 +40,7 @@ def _long_lines(array: pa.Array, min_length: int):
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 3, min_length: int = 20, filter_words: int = FILTER_WORDS
+    docs: DataFrame, min_docs: int = 3, min_length: int = 20, filter_words: int | None = None
 ) -> DataFrame:
     """Documents (``doc_id``, ``text``) without the lines that others repeat.
 
@@ -50,9 +51,17 @@ def drop_repeated_lines(
     input row, ``n_lines`` as before the removal. A null or empty text is one
     empty line. Rows count as documents even if their ids repeat; all rows with
     the largest id keep the line, and null ids come before all others.
+
+    The filters have ``filter_words`` 64-bit words, by default one for every five
+    lines but at most 32 MB each, since every worker holds them. With more lines
+    than that allows for, more of them are confirmed exactly.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
+    if filter_words is None:
+        feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+        n_lines = texts.agg(F.count("*") + F.coalesce(F.sum(feeds), F.lit(0))).first()[0]
+        filter_words = min(max(n_lines // 5, FILTER_WORDS), _MOST_FILTER_WORDS)
 
     def hashes(batches):
         for part in text_slices(batches):
