@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.config import SettingsError, parse_settings
-from larder.plans import feed, pages, runs, settings, terms
+from larder.plans import feed, pages, runs, settings
 from larder.streaming import feed as feed_stream
 
 RECIPE_FIELDS = ("name", "ingredients", "url", "image", "cookTime", "recipeYield",
