@@ -16,6 +16,11 @@ def lower_text(column: Column | str) -> Column:
     return F.lower(F.col(column) if isinstance(column, str) else column)
 
 
+def words(text: Column) -> Column:
+    """The words of a text in order, lower-cased: longest runs of letters and combining marks."""
+    return F.regexp_extract_all(lower_text(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+
+
 def contains_term(text: Column, term: str | Column) -> Column:
     """True when ``text`` contains ``term`` literally (no LIKE wildcards).
 
