@@ -59,6 +59,22 @@ def fields_of_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"field": list(found), "type": [json.dumps(t) for t in found.values()]}, dtype=object)
 
 
+def fields_of_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Like :func:`fields_of_lines`, per ``day``; fields that were only null are left out."""
+    found: dict[tuple[object, str], JsonType] = {}
+    for batch in batches:
+        for day, line in zip(batch["day"], batch["line"], strict=True):
+            for name, value in json.loads(line, strict=False, parse_int=lambda _: 0).items():
+                found[day, name] = merge(found.get((day, name)), type_of(value))
+    rows = [(day, name, json.dumps(kind)) for (day, name), kind in found.items() if kind is not None]
+    yield pd.DataFrame(rows, columns=["day", "field", "type"], dtype=object)
+
+
+def merge_field_of_day(rows: pd.DataFrame) -> pd.DataFrame:
+    """One field's rows of one day from all tasks as its type on that day."""
+    return merge_field(rows).assign(day=rows["day"].iloc[0])[["day", "field", "type"]]
+
+
 def merge_field(rows: pd.DataFrame) -> pd.DataFrame:
     """One field's rows from all tasks as its final type."""
     merged = reduce(merge, map(json.loads, rows["type"]), None)

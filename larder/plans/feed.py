@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -100,6 +100,11 @@ def repeated_deliveries(spark: SparkSession, warehouse: str) -> DataFrame:
     return per_file.filter(F.col("n_repeated") > 0)
 
 
+def _path_date(file_name: str) -> Column:
+    """The date in ``landing/<yyyy-mm-dd>/...``, NULL if there is none."""
+    return F.try_to_date(F.get(F.split(file_name, "/"), F.lit(1)), "yyyy-MM-dd")
+
+
 def late_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """Files that arrived on a later UTC day than the date in their path.
 
@@ -111,9 +116,7 @@ def late_files(spark: SparkSession, warehouse: str) -> DataFrame:
     )
     dated = files.select(
         "file_name",
-        F.try_to_date(F.get(F.split("file_name", "/"), F.lit(1)), "yyyy-MM-dd").alias(
-            "path_date"
-        ),
+        _path_date("file_name").alias("path_date"),
         utc_date("arrived_at").alias("arrival_date"),
         "n_lines",
     )
@@ -241,6 +244,75 @@ def duration_format_mix(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def find_delivery_gaps(feed: DataFrame) -> DataFrame:
+    """Stretches of more than 24 hours without an arrival, and what became of their dates.
+
+    Returns ``gap_start, gap_end, n_late_files, n_missing_dates``. A silent date is a
+    UTC date between those of both ends. ``n_late_files`` counts files dated on one
+    that still had lines arriving after the gap; silent dates without such a file
+    are missing. Arrivals are first reduced to the first and last of each date, since
+    no gap lies within a date, so only as many rows as dates are put in order.
+    """
+    date = utc_date("arrived_at")
+    days = feed.groupBy(date.alias("date")).agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+    following = Window.orderBy("date")
+    gaps = days.select(
+        F.col("last").alias("gap_start"),
+        F.lead("first").over(following).alias("gap_end"),
+        F.sequence(F.date_add("date", 1), F.lead("date").over(following)).alias("dates"),
+    ).filter(F.unix_micros("gap_end") - F.unix_micros("gap_start") > 24 * 3600 * 1_000_000)
+    # The last of the dates is that of the gap's end.
+    silent = gaps.select(
+        "gap_start", "gap_end", F.explode_outer(F.slice("dates", F.lit(1), F.size("dates") - 1)).alias("path_date")
+    )
+    files = feed.groupBy("file_name").agg(F.max("arrived_at").alias("last")).withColumn("path_date", _path_date("file_name"))
+    late = silent.join(files, "path_date").filter(F.col("last") >= F.col("gap_end"))
+    per_date = late.groupBy("path_date").agg(F.count("*").alias("n"))
+    return (
+        silent.join(per_date, "path_date", "left")
+        .groupBy("gap_start", "gap_end")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_late_files"),
+            F.count_if(F.col("path_date").isNotNull() & F.col("n").isNull()).alias("n_missing_dates"),
+        )
+    )
+
+
+def delivery_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Gaps of the stored feed; see :func:`find_delivery_gaps`."""
+    return find_delivery_gaps(read_feed(spark, warehouse))
+
+
+def field_type_periods(feed: DataFrame) -> DataFrame:
+    """``field, first_date, last_date, type, n_days``: when the feed's fields had which type.
+
+    A field's type on a UTC arrival day is that of the day's well-formed lines, by the
+    rules of :func:`infer_schema`. Days on which a field is absent or only null don't
+    count for it; a period is a longest run of its other days with one type. Each task
+    passes on one row per field and day.
+    """
+    well_formed, _ = parse_object(F.col("line"), ("name",))
+    lines = feed.filter(~blank_line(F.col("line")) & well_formed).select(utc_date("arrived_at").alias("day"), "line")
+    schema = "day date, field string, type string"
+    types = (
+        lines.mapInPandas(json_types.fields_of_days, schema)
+        .groupBy("day", "field")
+        .applyInPandas(json_types.merge_field_of_day, schema)
+    )
+    by_day = Window.partitionBy("field").orderBy("day")
+    changed = F.coalesce(F.col("type") != F.lag("type").over(by_day), F.lit(True))
+    periods = types.withColumn("changed", changed.cast("int")).withColumn("period", F.sum("changed").over(by_day))
+    return periods.groupBy("field", "period", "type").agg(
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.count("*").alias("n_days")
+    ).select("field", "first_date", "last_date", "type", "n_days")
+
+
+def schema_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Type changes of the stored feed's fields; see :func:`field_type_periods`."""
+    ship_library(spark)
+    return field_type_periods(read_feed(spark, warehouse))
+
+
 # The same results stated in SQL (DuckDB dialect), tables as views under their names.
 
 REPEATED_DELIVERIES_SQL = """

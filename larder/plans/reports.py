@@ -9,7 +9,7 @@ aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.durations import register_functions
@@ -67,6 +67,27 @@ def beef_recipe_detail(spark: SparkSession, warehouse: str) -> DataFrame:
     return recipe_detail(read_recipes(spark, warehouse))
 
 
+def sample_per_difficulty(recipes: DataFrame, size: int = 100) -> DataFrame:
+    """Up to ``size`` of the classified recipes of each difficulty, unknown included.
+
+    Those whose hashed ``recipe_id`` is smallest are drawn: the same recipes give the
+    same sample in any order, and other difficulties don't change it. Each task passes
+    on at most ``size`` recipes per difficulty.
+    """
+    drawn = F.sha2(F.col("recipe_id").cast("string").cast("binary"), 256)
+    order = Window.partitionBy("difficulty").orderBy(drawn, "recipe_id")
+    return recipes.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= size).drop("place")
+
+
+def beef_difficulty_sample(spark: SparkSession, warehouse: str) -> DataFrame:
+    """A repeatable sample of 100 beef recipes per difficulty, texts as stored, to check labels by eye."""
+    return sample_per_difficulty(
+        beef_recipes_classified(spark, warehouse).select(
+            "recipe_id", "name", "ingredients", "cookTime", "prepTime", "total_time", "difficulty"
+        )
+    )
+
+
 def beef_recipes(spark: SparkSession, warehouse: str) -> DataFrame:
     """Matching recipes, all ten columns, ingredients lower-cased."""
     recipes = read_recipes(spark, warehouse)

@@ -1,17 +1,17 @@
 """A stored search index over recipe ingredients.
 
-Recipes share most of their ingredient lines, so the index is built over the
-different lines. It has three tables:
+Ingredients are cut into tokens, before every space and line feed. Recipes share
+most of their tokens, so there are few different ones. The index has three tables:
 
-* ``lines``: every line of every recipe, with its place in the recipe,
-* ``grams``: for every three neighbouring characters the lines that have them
-  (a line's last two and last one count too, and every line has the empty gram),
-* ``vocabulary``: the different grams with their number of lines.
+* ``uses``: every token of every recipe, with its place in the recipe,
+* ``grams``: for every three neighbouring characters the tokens that have them
+  (a token's last two and last one count too, and every token has the empty gram),
+* ``vocabulary``: the different grams with their number of tokens.
 
 The first two are split by a hash of their key. A search picks each term's
 rarest gram and reads only the parts that hold it, then only the parts with the
-lines it names, and confirms the term in the text of those lines. A term with
-line feeds is searched line by line; its lines must follow each other.
+tokens it names, and confirms the term in the tokens themselves. A term with spaces
+or line feeds is searched token by token; its tokens must follow each other.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from larder.sources.tables import read_recipes, read_table
 from larder.sources.workspace import RunTables, run_dir
 
 GRAM = 3
+_TOKEN_STARTS = r"(?=[ \n])"
 
 
 def _grams(text: Column, shortest: int) -> Column:
@@ -45,18 +46,18 @@ def build_ingredient_index(recipes: DataFrame, folder: str, parts: int = 64) ->
     a part should hold at least some megabytes.
     """
     spark = recipes.sparkSession
-    split = F.posexplode(F.split(lower_text("ingredients"), "\n")).alias("line_no", "line")
-    line_id = F.xxhash64("line")
-    part = F.pmod(line_id, F.lit(parts)).cast("int")
-    lines = recipes.select("recipe_id", split)
-    _store(lines.select(part.alias("part"), line_id.alias("line_id"), "line", "line_no", "recipe_id"), f"{folder}/lines")
-
-    different = spark.read.parquet(f"{folder}/lines").select("line_id", "line", F.col("part").alias("line_part")).distinct()
-    grams = different.select(
-        F.explode(F.array_append(_grams(F.col("line"), 1), F.lit(""))).alias("gram"), "line_part", "line_id"
+    split = F.posexplode(F.split(lower_text("ingredients"), _TOKEN_STARTS)).alias("place", "token")
+    token_id = F.xxhash64("token")
+    part = F.pmod(token_id, F.lit(parts)).cast("int")
+    uses = recipes.select("recipe_id", split)
+    _store(uses.select(part.alias("part"), token_id.alias("token_id"), "token", "place", "recipe_id"), f"{folder}/uses")
+
+    tokens = spark.read.parquet(f"{folder}/uses").select("token_id", "token", F.col("part").alias("token_part")).distinct()
+    grams = tokens.select(
+        F.explode(F.array_append(_grams(F.col("token"), 1), F.lit(""))).alias("gram"), "token_part", "token_id"
     )
     _store(grams.select(F.pmod(F.xxhash64("gram"), F.lit(parts)).cast("int").alias("part"), "*"), f"{folder}/grams")
-    counts = spark.read.parquet(f"{folder}/grams").groupBy("gram", "part").agg(F.count("*").alias("n_lines"))
+    counts = spark.read.parquet(f"{folder}/grams").groupBy("gram", "part").agg(F.count("*").alias("n_tokens"))
     counts.write.parquet(f"{folder}/vocabulary")
 
 
@@ -67,10 +68,10 @@ def _read_parts(spark: SparkSession, path: str, wanted: DataFrame, part: str) ->
 
 
 def _grams_to_read(pieces: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``piece, gram, part``: every line with the piece has at least one of its grams.
+    """``piece, gram, part``: every token with the piece has at least one of its grams.
 
     That is the rarest gram of a piece, and for a piece of one or two characters
-    every gram that begins with it. Pieces with a gram that no line has are left out.
+    every gram that begins with it. Pieces with a gram that no token has are left out.
     """
     piece = F.col("piece")
     short = F.length(piece).between(1, GRAM - 1)
@@ -80,7 +81,7 @@ def _grams_to_read(pieces: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .select("piece", F.explode(own).alias("gram"))
         .join(vocabulary, "gram", "left")
         .groupBy("piece")
-        .agg(F.min_by(F.struct("gram", "part"), F.coalesce("n_lines", F.lit(0))).alias("rarest"))
+        .agg(F.min_by(F.struct("gram", "part"), F.coalesce("n_tokens", F.lit(0))).alias("rarest"))
         .select("piece", "rarest.*")
         .filter(F.col("part").isNotNull())
     )
@@ -99,7 +100,7 @@ def search_ingredients(terms: DataFrame, folder: str) -> DataFrame:
     spark = terms.sparkSession
     stored = RunTables(spark, "ingredient-search")
     asked = terms.filter(F.col("term").isNotNull()).select("term_id", lower_text("term").alias("pattern"))
-    split = F.split("pattern", "\n")
+    split = F.split("pattern", _TOKEN_STARTS)
     pieces = asked.select("pattern").distinct().select(
         "pattern", F.size(split).alias("n_pieces"), F.posexplode(split).alias("piece_no", "piece")
     )
@@ -107,19 +108,24 @@ def search_ingredients(terms: DataFrame, folder: str) -> DataFrame:
     grams = stored.save(_grams_to_read(pieces.select("piece").distinct(), vocabulary))
     postings = _read_parts(spark, f"{folder}/grams", grams, "part")
     candidates = stored.save(
-        postings.join(grams.drop("part"), "gram").select("piece", "line_id", "line_part").distinct()
+        postings.join(grams.drop("part"), "gram").select("piece", "token_id", "token_part").distinct()
+    )
+    uses = _read_parts(spark, f"{folder}/uses", candidates, "token_part")
+
+    token, piece, number = F.col("token"), F.col("piece"), F.col("piece_no")
+    within = uses.join(candidates.drop("token_part"), "token_id")
+    # Every text has a first token, which is enough for the empty term.
+    whole = within.filter(token.contains(piece) & ((piece != "") | (F.col("place") == 0)))
+    whole = whole.join(pieces.filter("n_pieces = 1"), "piece")
+    fits = (
+        F.when(number == 0, token.endswith(piece))
+        .when(number == F.col("n_pieces") - 1, token.startswith(piece))
+        .otherwise(token == piece)
     )
-    lines = _read_parts(spark, f"{folder}/lines", candidates, "line_part")
-
-    line, piece = F.col("line"), F.col("piece")
-    last = F.col("piece_no") == F.col("n_pieces") - 1
-    within = lines.join(candidates.drop("line_part"), "line_id")
-    whole = within.join(pieces.filter("n_pieces = 1"), "piece").filter(line.contains(piece))
-    fits = F.when(F.col("piece_no") == 0, line.endswith(piece)).when(last, line.startswith(piece)).otherwise(line == piece)
     following = (
         within.join(pieces.filter("n_pieces > 1"), "piece")
         .filter(fits)
-        .groupBy("pattern", "n_pieces", "recipe_id", F.col("line_no") - F.col("piece_no"))
+        .groupBy("pattern", "n_pieces", "recipe_id", F.col("place") - number)
         .agg(F.count("*").alias("n"))
         .filter("n = n_pieces")
     )

@@ -39,14 +39,15 @@ def rank_recipes(recipes: DataFrame, terms: DataFrame, best: int = 10) -> DataFr
     asked, asked_words = _asked_words(terms)
     own = words(F.concat_ws(" ", "name", "ingredients", "description"))
     texts = recipes.select("recipe_id", own.alias("words")).withColumn("length", F.size("words"))
-    wanted = asked_words.select("word").distinct()
+    # The empty word stands for the recipe itself, so one pass also counts recipes and lengths.
+    wanted = asked_words.select("word").union(recipes.sparkSession.range(1).select(F.lit(""))).distinct()
     counts = stored.save(
-        texts.select("recipe_id", "length", F.explode("words").alias("word"))
+        texts.select("recipe_id", "length", F.explode(F.array_append("words", F.lit(""))).alias("word"))
         .join(wanted, "word", "left_semi")
         .groupBy("recipe_id", "length", "word")
         .agg(F.count("*").alias("f"))
     )
-    n_recipes, mean_length = texts.agg(F.count("*"), F.avg("length")).first()
+    n_recipes, mean_length = counts.filter("word = ''").agg(F.count("*"), F.avg("length")).first()
     having = counts.groupBy("word").agg(F.count("*").alias("d"))
     rarity = F.log(1 + (F.lit(n_recipes) - F.col("d") + 0.5) / (F.col("d") + 0.5))
     weights = asked_words.join(having, "word").select("asked", "word", rarity.alias("rarity"))
