@@ -70,9 +70,11 @@ def fields_of_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(rows, columns=["day", "field", "type"], dtype=object)
 
 
-def merge_field_of_day(rows: pd.DataFrame) -> pd.DataFrame:
-    """One field's rows of one day from all tasks as its type on that day."""
-    return merge_field(rows).assign(day=rows["day"].iloc[0])[["day", "field", "type"]]
+def merge_types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lists of types that tasks found (column ``types``) as one final ``type`` each."""
+    for batch in batches:
+        merged = [type_text(reduce(merge, map(json.loads, sorted(types)), None)) for types in batch["types"]]
+        yield batch.drop(columns="types").assign(type=merged)
 
 
 def merge_field(rows: pd.DataFrame) -> pd.DataFrame:

@@ -297,7 +297,8 @@ def field_type_periods(feed: DataFrame) -> DataFrame:
     types = (
         lines.mapInPandas(json_types.fields_of_days, schema)
         .groupBy("day", "field")
-        .applyInPandas(json_types.merge_field_of_day, schema)
+        .agg(F.collect_set("type").alias("types"))
+        .mapInPandas(json_types.merge_types, schema)
     )
     by_day = Window.partitionBy("field").orderBy("day")
     changed = F.coalesce(F.col("type") != F.lag("type").over(by_day), F.lit(True))
