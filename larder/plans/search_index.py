@@ -26,6 +26,10 @@ from larder.sources.workspace import RunTables, run_dir
 GRAM = 3
 _TOKEN_STARTS = r"(?=[ \n])"
 
+# Given on reading, since an index of no recipes has no files to take them from.
+_USES = "token_id bigint, token string, place int, recipe_id bigint, part int"
+_GRAMS = "gram string, token_part int, token_id bigint, part int"
+
 
 def _grams(text: Column, shortest: int) -> Column:
     """The different grams of a text; those at its end may be as short as ``shortest``."""
@@ -52,19 +56,20 @@ def build_ingredient_index(recipes: DataFrame, folder: str, parts: int = 64) ->
     uses = recipes.select("recipe_id", split)
     _store(uses.select(part.alias("part"), token_id.alias("token_id"), "token", "place", "recipe_id"), f"{folder}/uses")
 
-    tokens = spark.read.parquet(f"{folder}/uses").select("token_id", "token", F.col("part").alias("token_part")).distinct()
+    stored = spark.read.schema(_USES).parquet(f"{folder}/uses")
+    tokens = stored.select("token_id", "token", F.col("part").alias("token_part")).distinct()
     grams = tokens.select(
         F.explode(F.array_append(_grams(F.col("token"), 1), F.lit(""))).alias("gram"), "token_part", "token_id"
     )
     _store(grams.select(F.pmod(F.xxhash64("gram"), F.lit(parts)).cast("int").alias("part"), "*"), f"{folder}/grams")
-    counts = spark.read.parquet(f"{folder}/grams").groupBy("gram", "part").agg(F.count("*").alias("n_tokens"))
+    counts = spark.read.schema(_GRAMS).parquet(f"{folder}/grams").groupBy("gram", "part").agg(F.count("*").alias("n_tokens"))
     counts.write.parquet(f"{folder}/vocabulary")
 
 
-def _read_parts(spark: SparkSession, path: str, wanted: DataFrame, part: str) -> DataFrame:
+def _read_parts(spark: SparkSession, path: str, schema: str, wanted: DataFrame, part: str) -> DataFrame:
     """Only those parts of a table that ``wanted`` names; there are no more numbers than parts."""
     numbers = [row[0] for row in wanted.select(part).distinct().collect()]
-    return spark.read.parquet(path).filter(F.col("part").isin(numbers)).drop("part")
+    return spark.read.schema(schema).parquet(path).filter(F.col("part").isin(numbers)).drop("part")
 
 
 def _grams_to_read(pieces: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -106,11 +111,11 @@ def search_ingredients(terms: DataFrame, folder: str) -> DataFrame:
     )
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
     grams = stored.save(_grams_to_read(pieces.select("piece").distinct(), vocabulary))
-    postings = _read_parts(spark, f"{folder}/grams", grams, "part")
+    postings = _read_parts(spark, f"{folder}/grams", _GRAMS, grams, "part")
     candidates = stored.save(
         postings.join(grams.drop("part"), "gram").select("piece", "token_id", "token_part").distinct()
     )
-    uses = _read_parts(spark, f"{folder}/uses", candidates, "token_part")
+    uses = _read_parts(spark, f"{folder}/uses", _USES, candidates, "token_part")
 
     token, piece, number = F.col("token"), F.col("piece"), F.col("piece_no")
     within = uses.join(candidates.drop("token_part"), "token_id")

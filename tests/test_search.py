@@ -55,6 +55,12 @@ def test_index_finds_what_a_full_scan_finds(tables, scratch):
     assert got == Counter((t, i) for t, term in asked if term is not None for i, text in lowered if term.lower() in text)
 
 
+def test_index_of_no_recipes(spark, scratch):
+    search_index.build_ingredient_index(spark.createDataFrame([], "recipe_id bigint, ingredients string"), f"{scratch}/i")
+    terms = spark.createDataFrame([(1, "beef"), (2, "")], "term_id bigint, term string")
+    assert search_index.search_ingredients(terms, f"{scratch}/i").collect() == []
+
+
 def test_rare_term_reads_few_parts(spark, scratch):
     rows = [(i, f"{i} cups of number {i * i}") for i in range(300)]
     search_index.build_ingredient_index(spark.createDataFrame(rows, "recipe_id bigint, ingredients string"), f"{scratch}/i")
