@@ -1,28 +1,23 @@
 """The difficulty report over recipe pages as they stand now, kept as a stream.
 
-State holds, for every page, which line its current version came from and that
-version's total minutes. A newer version takes the old total back and adds its own;
-an older one, or a line delivered again, changes nothing. The changes of a batch
-are added to the counts that the batch before left, so a replayed batch gives the
-same result. Counts are kept per total, of which there are few.
+State holds the current version of every page: which line it came from and its total
+minutes. A newer version replaces the old one, and its total with it; an older one, or
+a line delivered again, changes nothing. After each batch the pages in state are
+counted anew per total, of which there are few, so a replayed batch gives the same
+result. That count reads one short row per page, however few pages a batch changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from larder.functions.difficulty import difficulty
 from larder.functions.text import contains_ignoring_case
 from larder.operators.recipes import DEFAULT_TERM, with_duration_minutes, with_total_time
 from larder.plans.terms import grouped_report
 from larder.sources.feed import parse_lines
-from larder.sources.shipping import ship_library
 from larder.sources.tables import table_stream_path
 from larder.sources.workspace import run_dir
 from larder.streaming.feed import read_feed_stream, read_output, start_batches
@@ -49,23 +44,6 @@ def _versions(feed: DataFrame, term: str) -> DataFrame:
     )
 
 
-def _newest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One version of each page per batch of rows, so that a hot page stays small."""
-    for batch in batches:
-        yield batch.sort_values(_VERSION).drop_duplicates("page", keep="last")
-
-
-def _changes(page: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a page's new versions change: ``total, n``, with ``n`` -1 for a total taken back."""
-    old = tuple(state.get) if state.exists else None
-    rows = [row for batch in batches for row in batch[[*_VERSION, "total"]].itertuples(index=False, name=None)]
-    new = max([*rows, *([old] if old else [])], key=lambda row: row[:3])
-    if new != old:
-        state.update(tuple(v if isinstance(v, str) else int(v) for v in new))
-        changed = [(row[3], n) for row, n in ((old, -1), (new, 1)) if row and row[3] != _NO_MATCH]
-        yield pd.DataFrame(changed, columns=["total", "n"])
-
-
 def start_pages_report(
     feed: DataFrame,
     checkpoint: str,
@@ -75,28 +53,13 @@ def start_pages_report(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; :func:`read_pages_report` gives the report after its newest batch."""
-    spark = feed.sparkSession
-    ship_library(spark)
-    versions = _versions(feed, term)
-    changes = (
-        versions.mapInPandas(_newest, versions.schema)
-        .groupBy("page")
-        .applyInPandasWithState(
-            _changes,
-            COUNTS_SCHEMA,
-            "arrived BIGINT, file_name STRING, line_no BIGINT, total INT",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+    newest = F.max(F.struct(*_VERSION, "total")).alias("newest")
+    current = _versions(feed, term).groupBy("page").agg(newest).select("newest.total")
 
-    def add(batch: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id:
-            before = f"{output}/batch={batch_id - 1:012d}"
-            batch = batch.unionByName(batch.sparkSession.read.schema(COUNTS_SCHEMA).parquet(before))
-        return batch.groupBy("total").agg(F.sum("n").alias("n")).filter("n != 0")
+    def count(pages: DataFrame, batch_id: int) -> DataFrame:
+        return pages.filter(F.col("total") != _NO_MATCH).groupBy("total").agg(F.count("*").alias("n"))
 
-    return start_batches(changes, "update", checkpoint, output, add, available_now, processing_time)
+    return start_batches(current, "complete", checkpoint, output, count, available_now, processing_time)
 
 
 def read_pages_report(spark: SparkSession, output: str) -> DataFrame:

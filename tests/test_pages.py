@@ -111,3 +111,19 @@ def test_streamed_report_of_stored_feed(spark, data_dir, folder):
     feed = spark.read.parquet(f"{data_dir}/{folder}/recipe_lines.parquet")
     got = {tuple(r) for r in current_pages_report(spark, f"{data_dir}/{folder}").collect()}
     assert got == batch_report(feed) and got
+
+
+def test_streamed_pages_are_not_handled_one_by_one_in_python(spark, scratch, capsys):
+    # Made-up pages, half of them with a newer version in the same batch.
+    def line(page, minutes):
+        return json.dumps({"url": page, "ingredients": "beef", "cookTime": f"PT{minutes}M", "prepTime": "PT1M"})
+
+    rows = [(f"f{k}", i, START + timedelta(hours=k), line(f"u{i}", 5 + 40 * k)) for k in range(2) for i in range(0, 200, k + 1)]
+    feed = spark.createDataFrame(rows, SCHEMA)
+    feed.write.parquet(f"{scratch}/landing")
+    query = start_pages_report(read_feed_stream(spark, f"{scratch}/landing"), f"{scratch}/checkpoint", f"{scratch}/counts")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+    assert {tuple(r) for r in read_pages_report(spark, f"{scratch}/counts").collect()} == batch_report(feed)
