@@ -15,6 +15,8 @@ from larder.sources.workspace import RunTables
 
 # Relevance (BM25): how fast repeated words stop counting, and how much long recipes lose.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+# About so many found words are counted and scored by one task, which bounds its memory.
+_TASK_ROWS = 250_000
 
 # Misspelt words are looked up by what is left of their first letters after some are
 # taken out. Two words within a distance of two share such a rest, however long they are.
@@ -37,24 +39,30 @@ def rank_recipes(recipes: DataFrame, terms: DataFrame, best: int = 10) -> DataFr
     """
     stored = RunTables(recipes.sparkSession, "ranked-search")
     asked, asked_words = _asked_words(terms)
+    # Stored, the words have a known size, by which Spark can tell that they are few.
+    asked_words = stored.save(asked_words)
     own = words(F.concat_ws(" ", "name", "ingredients", "description"))
     texts = recipes.select("recipe_id", own.alias("words")).withColumn("length", F.size("words"))
     # The empty word stands for the recipe itself, so one pass also counts recipes and lengths.
     wanted = asked_words.select("word").union(recipes.sparkSession.range(1).select(F.lit(""))).distinct()
+    found = stored.save(
+        texts.select("recipe_id", "length", F.explode(F.array_append("words", F.lit(""))).alias("word")).join(
+            wanted, "word", "left_semi"
+        )
+    )
+    parts = 1 + found.count() // _TASK_ROWS
     counts = stored.save(
-        texts.select("recipe_id", "length", F.explode(F.array_append("words", F.lit(""))).alias("word"))
-        .join(wanted, "word", "left_semi")
-        .groupBy("recipe_id", "length", "word")
-        .agg(F.count("*").alias("f"))
+        found.repartition(parts, "recipe_id").groupBy("recipe_id", "length", "word").agg(F.count("*").alias("f"))
     )
     n_recipes, mean_length = counts.filter("word = ''").agg(F.count("*"), F.avg("length")).first()
     having = counts.groupBy("word").agg(F.count("*").alias("d"))
     rarity = F.log(1 + (F.lit(n_recipes) - F.col("d") + 0.5) / (F.col("d") + 0.5))
-    weights = asked_words.join(having, "word").select("asked", "word", rarity.alias("rarity"))
+    weights = stored.save(asked_words.join(having, "word").select("asked", "word", rarity.alias("rarity")))
     long = (1 - LENGTH_WEIGHT) + LENGTH_WEIGHT * F.col("length") / F.lit(mean_length)
     part = F.col("rarity") * (SATURATION + 1) * F.col("f") / (F.col("f") + SATURATION * long)
     # Decimals add up to the same sum in any order.
-    scores = counts.join(weights, "word").groupBy("asked", "recipe_id").agg(
+    by_recipe = counts.filter("word != ''").repartition(parts, "recipe_id")
+    scores = by_recipe.join(weights, "word").groupBy("asked", "recipe_id").agg(
         F.round(F.sum(part.cast("decimal(18,15)")).cast("double"), 6).alias("score")
     )
     order = Window.partitionBy("asked").orderBy(F.desc("score"), "recipe_id")

@@ -94,6 +94,19 @@ def test_ranking_by_relevance(tables):
     assert all(abs(got[k][1] - expected[k][1]) < 2e-6 for k in got)
 
 
+def test_a_word_of_every_recipe_is_ranked_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(word_search, "_TASK_ROWS", 100)
+    schema = "recipe_id bigint, name string, ingredients string, description string"
+    recipes = spark.createDataFrame([(i, "salt", "salt " * (i % 7), None) for i in range(400)], schema)
+    terms = spark.createDataFrame([(1, "Salt"), (2, "salt pepper")], "term_id bigint, term string")
+    ranked = word_search.rank_recipes(recipes, terms)
+    best = [(t, k + 1, 6 + 7 * k) for t in (1, 2) for k in range(10)]
+    assert sorted((r.term_id, r["rank"], r.recipe_id) for r in ranked.collect()) == best
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(recipe_id#\d+L?, (\d+)\)", plan)
+    assert dealt and min(map(int, dealt)) > 10 and "hashpartitioning(word#" not in plan
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
