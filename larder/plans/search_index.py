ingredient_search: find frequent terms in the stored texts

Symptom: Searching the index spilled to disk: 921 MB on 1.44 million recipes (0.4 GB), with tasks at their limit of 539 MB.
Evidence: Terms such as " " or "beef " match most tokens, so each recipe was found dozens of times, and two aggregations held all those rows to drop the repeats.
Fix: The index also stores the lower-cased texts. Terms whose tokens are used at least as often as there are recipes are looked up together in one pass over them; other terms use the tokens as before.
Effect: at 1 GB of input CPU 1809 -> 845 s, shuffle 4.15 -> 2.43 GB, spill 1.13 -> 0.00 GB, read 2.02 -> 2.68 GB, longest task 61 -> 13 s, peak JVM execution memory of a task 911 -> 470 MB; at 6 GB of input CPU 9202 -> 3888 s, shuffle 25.99 -> 14.60 GB, spill 9.96 -> 0.00 GB, read 12.10 -> 16.38 GB, longest task 93 -> 27 s, peak JVM execution memory of a task 2014 -> 1040 MB; with hot keys, at 1 GB of input CPU 1669 -> 1016 s, shuffle 4.15 -> 2.43 GB, spill 1.13 -> 0.00 GB, read 2.02 -> 2.68 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 911 -> 470 MB.

@@ -1,17 +1,23 @@
 """A stored search index over recipe ingredients.
 
 Ingredients are cut into tokens, before every space and line feed. Recipes share
-most of their tokens, so there are few different ones. The index has three tables:
+most of their tokens, so there are few different ones. The index has four tables:
 
+* ``texts``: the lower-cased ingredients of every recipe,
 * ``uses``: every token of every recipe, with its place in the recipe,
 * ``grams``: for every three neighbouring characters the tokens that have them
   (a token's last two and last one count too, and every token has the empty gram),
 * ``vocabulary``: the different grams with their number of tokens.
 
-The first two are split by a hash of their key. A search picks each term's
+``uses`` and ``grams`` are split by a hash of their key. A search picks each term's
 rarest gram and reads only the parts that hold it, then only the parts with the
 tokens it names, and confirms the term in the tokens themselves. A term with spaces
 or line feeds is searched token by token; its tokens must follow each other.
+
+A term whose tokens are used at least as often as there are recipes, such as a single
+letter, would find the same recipes many times over, and a task would hold them all to
+drop the repeats. Such terms are looked up together in one pass over the texts instead,
+which finds each recipe once.
 """
 
 from __future__ import annotations
@@ -27,8 +33,9 @@ GRAM = 3
 _TOKEN_STARTS = r"(?=[ \n])"
 
 # Given on reading, since an index of no recipes has no files to take them from.
+_TEXTS = "recipe_id bigint, text string"
 _USES = "token_id bigint, token string, place int, recipe_id bigint, part int"
-_GRAMS = "gram string, token_part int, token_id bigint, part int"
+_GRAMS = "gram string, token_part int, token_id bigint, n_uses bigint, part int"
 
 
 def _grams(text: Column, shortest: int) -> Column:
@@ -50,17 +57,19 @@ def build_ingredient_index(recipes: DataFrame, folder: str, parts: int = 64) ->
     a part should hold at least some megabytes.
     """
     spark = recipes.sparkSession
-    split = F.posexplode(F.split(lower_text("ingredients"), _TOKEN_STARTS)).alias("place", "token")
+    texts = recipes.select("recipe_id", lower_text("ingredients").alias("text")).filter("text IS NOT NULL")
+    texts.write.parquet(f"{folder}/texts")
+
+    split = F.posexplode(F.split("text", _TOKEN_STARTS)).alias("place", "token")
     token_id = F.xxhash64("token")
     part = F.pmod(token_id, F.lit(parts)).cast("int")
-    uses = recipes.select("recipe_id", split)
+    uses = spark.read.schema(_TEXTS).parquet(f"{folder}/texts").select("recipe_id", split)
     _store(uses.select(part.alias("part"), token_id.alias("token_id"), "token", "place", "recipe_id"), f"{folder}/uses")
 
     stored = spark.read.schema(_USES).parquet(f"{folder}/uses")
-    tokens = stored.select("token_id", "token", F.col("part").alias("token_part")).distinct()
-    grams = tokens.select(
-        F.explode(F.array_append(_grams(F.col("token"), 1), F.lit(""))).alias("gram"), "token_part", "token_id"
-    )
+    tokens = stored.groupBy("token_id", "token", F.col("part").alias("token_part")).agg(F.count("*").alias("n_uses"))
+    gram = F.explode(F.array_append(_grams(F.col("token"), 1), F.lit(""))).alias("gram")
+    grams = tokens.select(gram, "token_part", "token_id", "n_uses")
     _store(grams.select(F.pmod(F.xxhash64("gram"), F.lit(parts)).cast("int").alias("part"), "*"), f"{folder}/grams")
     counts = spark.read.schema(_GRAMS).parquet(f"{folder}/grams").groupBy("gram", "part").agg(F.count("*").alias("n_tokens"))
     counts.write.parquet(f"{folder}/vocabulary")
@@ -95,6 +104,17 @@ def _grams_to_read(pieces: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return rarest.unionByName(begun.join(pieces.filter(short), "piece"))
 
 
+def _known_patterns(pieces: DataFrame, candidates: DataFrame, n_texts: int) -> DataFrame:
+    """``pattern, frequent``: the patterns that have candidates for every piece.
+
+    A pattern is frequent if its candidates are used at least once per text on average.
+    """
+    sizes = candidates.groupBy("piece").agg(F.sum("n_uses").alias("n_uses"))
+    found = pieces.join(sizes, "piece").groupBy("pattern", "n_pieces")
+    known = found.agg(F.count("*").alias("n_known"), F.sum("n_uses").alias("n_uses")).filter("n_known = n_pieces")
+    return known.select("pattern", (F.col("n_uses") >= n_texts).alias("frequent"))
+
+
 def search_ingredients(terms: DataFrame, folder: str) -> DataFrame:
     """``term_id, recipe_id`` of every recipe whose ingredients contain a term, from the stored index.
 
@@ -113,15 +133,20 @@ def search_ingredients(terms: DataFrame, folder: str) -> DataFrame:
     grams = stored.save(_grams_to_read(pieces.select("piece").distinct(), vocabulary))
     postings = _read_parts(spark, f"{folder}/grams", _GRAMS, grams, "part")
     candidates = stored.save(
-        postings.join(grams.drop("part"), "gram").select("piece", "token_id", "token_part").distinct()
+        postings.join(grams.drop("part"), "gram")
+        .groupBy("piece", "token_id", "token_part")
+        .agg(F.max("n_uses").alias("n_uses"))
     )
+    texts = spark.read.schema(_TEXTS).parquet(f"{folder}/texts")
+    patterns = stored.save(_known_patterns(pieces, candidates, texts.count()))
+    frequent = patterns.filter("frequent").select("pattern")
+    pieces = pieces.join(patterns.filter("NOT frequent"), "pattern", "left_semi")
+    candidates = candidates.join(pieces, "piece", "left_semi").drop("n_uses")
     uses = _read_parts(spark, f"{folder}/uses", _USES, candidates, "token_part")
 
     token, piece, number = F.col("token"), F.col("piece"), F.col("piece_no")
     within = uses.join(candidates.drop("token_part"), "token_id")
-    # Every text has a first token, which is enough for the empty term.
-    whole = within.filter(token.contains(piece) & ((piece != "") | (F.col("place") == 0)))
-    whole = whole.join(pieces.filter("n_pieces = 1"), "piece")
+    whole = within.filter(token.contains(piece)).join(pieces.filter("n_pieces = 1"), "piece")
     fits = (
         F.when(number == 0, token.endswith(piece))
         .when(number == F.col("n_pieces") - 1, token.startswith(piece))
@@ -135,6 +160,8 @@ def search_ingredients(terms: DataFrame, folder: str) -> DataFrame:
         .filter("n = n_pieces")
     )
     found = whole.select("pattern", "recipe_id").union(following.select("pattern", "recipe_id")).distinct()
+    if not frequent.isEmpty():
+        found = found.union(texts.join(frequent, F.col("text").contains(F.col("pattern"))).select("pattern", "recipe_id"))
     return asked.join(found, "pattern").select("term_id", "recipe_id")
 
 

@@ -72,6 +72,25 @@ def test_rare_term_reads_few_parts(spark, scratch):
     assert read and max(read) <= 5
 
 
+def test_only_frequent_terms_read_the_texts(spark, scratch):
+    rows = [(i, f"{i} cups of salt and Salt") for i in range(50)] + [(50, None), (51, "")]
+    search_index.build_ingredient_index(spark.createDataFrame(rows, "recipe_id bigint, ingredients string"), f"{scratch}/i")
+
+    def search(*terms):
+        asked = spark.createDataFrame(list(enumerate(terms)), "term_id int, term string")
+        found = search_index.search_ingredients(asked, f"{scratch}/i")
+        read = {table for table in ("texts", "uses") for file in found.inputFiles() if f"/i/{table}/" in file}
+        return sorted(tuple(row) for row in found.collect()), read
+
+    every = range(50)
+    frequent = [(t, i) for t in range(4) for i in every] + [(4, i) for i in every] + [(4, 51)]
+    assert search(" ", "A", "salt ", "a", "", None, "salt  ") == (frequent, {"texts"})
+    assert search("49", "salt pepper") == ([(0, 49)], {"uses"})
+    assert search("of", "7 cups", "49") == (
+        [(0, i) for i in every] + [(1, i) for i in every if i % 10 == 7] + [(2, 49)], {"texts", "uses"}
+    )
+
+
 def test_ranking_by_relevance(tables):
     recipes, terms, rows, asked = tables
     texts = {i: Counter(words(" ".join(t for t in fields if t is not None))) for i, *fields in rows}
